@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 _UNITS_PER_SECOND = {"s": 1, "ms": 1_000, "us": 1_000_000, "ns": 1_000_000_000}
 
-_EPOCH_NTZ = F.lit(dt.datetime(1970, 1, 1)).cast(T.TimestampNTZType())
+
+def _epoch_ntz() -> Column:
+    return F.lit(dt.datetime(1970, 1, 1)).cast(T.TimestampNTZType())
 
 
 def _col(c: Column | str) -> Column:
@@ -46,11 +48,11 @@ def decode_epoch(epoch: Column | str, unit: str = "us", data_type: T.DataType |
     """
     if isinstance(data_type, T.TimestampNTZType):
         c = _col(epoch)
-        return F.timestamp_add("SECOND", (c - _EPOCH_NTZ).cast("long"), _EPOCH_NTZ)
+        return F.timestamp_add("SECOND", (c - _epoch_ntz()).cast("long"), _epoch_ntz())
     if isinstance(data_type, T.TimestampType):
         # An instant: keep its UTC wall-clock time.
-        return F.timestamp_add("SECOND", F.unix_seconds(_col(epoch)), _EPOCH_NTZ)
-    return F.timestamp_add("SECOND", epoch_seconds(epoch, unit), _EPOCH_NTZ)
+        return F.timestamp_add("SECOND", F.unix_seconds(_col(epoch)), _epoch_ntz())
+    return F.timestamp_add("SECOND", epoch_seconds(epoch, unit), _epoch_ntz())
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -45,6 +45,7 @@ from ..sinks.parquet import (
     finish,
     mark_done,
     new_run_id,
+    observed_counts,
     publish_period,
     stage_partitioned,
 )
@@ -163,12 +164,16 @@ def backfill_periods(
         quarantine = quarantine_rows(counted, zones_ok, rules, checked=True)
         staged_clean = stage_partitioned(clean, clean_root, group, run_id)
         staged_quarantine = stage_partitioned(quarantine, quarantine_root, group, run_id)
-        raw_counts = seen.get
+        raw_counts = observed_counts(seen, group)
+        if raw_counts is None:
+            raw_counts = {p: 0 for p in group}
+            for row in part.groupBy(PERIOD).count().collect():
+                raw_counts[row[0]] = int(row[1])
         for p in group:
             publish_period(fs, staged_clean, p)
             publish_period(fs, staged_quarantine, p)
             counts = {
-                "n_raw": int(raw_counts.get(f"n_{p}", 0) or 0),
+                "n_raw": raw_counts.get(p, 0),
                 "n_clean": staged_clean.counts.get(p, 0),
                 "n_quarantine": staged_quarantine.counts.get(p, 0),
             }

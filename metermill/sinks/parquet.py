@@ -64,6 +64,7 @@ def stage_partitioned(
     run_id: str,
     sort_within: Sequence[str] = ("tpep_pickup_datetime",),
     max_records_per_file: int = 5_000_000,
+    partition_by: Sequence[str] = (PERIOD, "pickup_date"),
 ) -> StagedWrite:
     """Write ``df`` partitioned by period and pickup day under ``<root>/_staging/<run>``.
 
@@ -73,20 +74,38 @@ def stage_partitioned(
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     metrics = count_by_period(periods, "n_") or [F.count(F.lit(1)).alias("n_all")]
     observed = df.observe(obs, *metrics)
-    laid_out = observed.hint("rebalance", PERIOD, "pickup_date").sortWithinPartitions(
-        PERIOD, "pickup_date", *[c for c in sort_within if c in df.columns]
+    laid_out = observed.hint("rebalance", *partition_by).sortWithinPartitions(
+        *partition_by, *[c for c in sort_within if c in df.columns]
     )
     (
-        laid_out.write.partitionBy(PERIOD, "pickup_date")
+        laid_out.write.partitionBy(*partition_by)
         .option("maxRecordsPerFile", max_records_per_file)
         .mode("errorifexists")
         .parquet(staging)
     )
-    got = obs.get
-    counts = {p: int(got.get(f"n_{p}", 0) or 0) for p in periods}
+    counts = observed_counts(obs, periods)
+    if counts is None:
+        counts = {p: 0 for p in periods}
+        written = df.sparkSession.read.parquet(staging) if FileSystem(df.sparkSession).exists(staging) else None
+        if written is not None and PERIOD in written.columns:
+            for row in written.groupBy(PERIOD).count().collect():
+                counts[row[0]] = int(row[1])
     return StagedWrite(root=root, staging=staging, run_id=run_id, counts=counts)
 
 
+def observed_counts(obs: Observation, periods: Iterable[str]) -> dict[str, int] | None:
+    """Per-period counts from an observation, or None when the metrics cannot be read back.
+
+    Inside a streaming ``foreachBatch`` a plan with two observations can return
+    metrics without a schema; callers then count what was written instead.
+    """
+    try:
+        got = obs.get
+    except Exception:
+        return None
+    return {p: int(got.get(f"n_{p}", 0) or 0) for p in periods}
+
+
 def publish_period(fs: FileSystem, staged: StagedWrite, period: str) -> None:
     """Move one period's staged folder into place; the folder it replaces is moved aside."""
     live = period_folder(staged.root, period)
@@ -109,6 +128,7 @@ def write_periods(
     periods: Sequence[str],
     run_id: str | None = None,
     max_records_per_file: int = 5_000_000,
+    partition_by: Sequence[str] = (PERIOD, "pickup_date"),
 ) -> dict[str, int]:
     """Replace the output of each period in ``periods`` with the rows of ``df``; return rows per period.
 
@@ -119,7 +139,9 @@ def write_periods(
     fs = FileSystem(spark)
     run_id = run_id or new_run_id()
     wanted = df.where(F.col(PERIOD).isin(list(periods))) if periods else df.limit(0)
-    staged = stage_partitioned(wanted, root, periods, run_id, max_records_per_file=max_records_per_file)
+    staged = stage_partitioned(
+        wanted, root, periods, run_id, max_records_per_file=max_records_per_file, partition_by=partition_by
+    )
     for p in periods:
         publish_period(fs, staged, p)
     finish(fs, staged)

@@ -9,10 +9,12 @@ local/shared paths or any URI ``pyarrow.fs`` understands.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -83,6 +85,8 @@ def ingest_files(pending: DataFrame, timeout: float = 300.0, parallelism: int |
     materialized once in the shared checkpoint folder, so later actions on it
     never fetch again.
     """
+    # Ship this module's task code with the job, so executors need no installed copy of it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = pending.select("period", "url", "path")
     n = parallelism or max(1, rows.count())
     spread = rows.repartition(n, "period")

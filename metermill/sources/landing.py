@@ -75,7 +75,14 @@ def pending_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
-    """List every file under ``root``: path, length and modification time; file contents are not read."""
+    """List every file under ``root``: path, length and modification time; file contents are not read.
+
+    A landing area that does not exist yet lists as empty.
+    """
+    from ..fs import FileSystem
+
+    if not FileSystem(spark).exists(root):
+        return spark.createDataFrame([], LISTING_SCHEMA)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

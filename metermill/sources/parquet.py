@@ -13,8 +13,9 @@ from ..fs import FileSystem
 from ..schemas import PERIOD, PERIOD_TRIP_SCHEMA, RAW_TRIP_SCHEMA
 from .landing import month_range, period_paths
 
-# A raw monthly file names its period as yyyy-MM just before the extension.
-PERIOD_IN_FILE_NAME = r"(\d{4}-\d{2})\.parquet$"
+# A raw monthly file names its period as yyyy-MM just before the extension; a file
+# written by Spark is a folder of that name holding part files.
+PERIOD_IN_FILE_NAME = r"(\d{4}-\d{2})\.parquet(/[^/]*)?$"
 
 ROW_ID = ("__file", "__row")
 
@@ -43,8 +44,8 @@ def with_row_identity(scan: DataFrame) -> DataFrame:
     )
 
 
-def period_from_file(column: str = "_metadata.file_name") -> F.Column:
-    """The ``yyyy-MM`` period a raw file's name ends with."""
+def period_from_file(column: str = "_metadata.file_path") -> F.Column:
+    """The ``yyyy-MM`` period a raw file's name (or its folder's name) ends with."""
     return F.regexp_extract(F.col(column), PERIOD_IN_FILE_NAME, 1)
 
 
