@@ -19,6 +19,8 @@ from .trip import (
     classify_trip_type,
     is_airport_trip,
     is_zero_distance,
+    not_positive_predicate,
+    positive_predicate,
 )
 
 __all__ = [
@@ -36,6 +38,8 @@ __all__ = [
     "is_weekend",
     "is_zero_distance",
     "label_code",
+    "not_positive_predicate",
+    "positive_predicate",
     "pickup_date",
     "seconds_between",
     "trip_duration",

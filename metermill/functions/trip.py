@@ -59,6 +59,28 @@ def any_not_positive(columns: Iterable[str]) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
+def positive_predicate(columns: Iterable[str]) -> Column:
+    """``a > 0 AND b > 0 ...`` for a filter: a NULL comparison drops the row, as a failed rule.
+
+    Plain comparisons reach the Parquet scan as pushed filters; wrapping them
+    in ``coalesce`` (as the never-NULL flags must be) would hide them.
+    """
+    cond = None
+    for c in columns:
+        ok = F.col(c) > F.lit(0)
+        cond = ok if cond is None else (cond & ok)
+    return cond if cond is not None else F.lit(True)
+
+
+def not_positive_predicate(columns: Iterable[str]) -> Column:
+    """``a <= 0 OR b <= 0 ...`` for a filter; NULL and NaN never qualify. Pushed to the scan as one OR."""
+    cond = None
+    for c in columns:
+        bad = F.col(c) <= F.lit(0)
+        cond = bad if cond is None else (cond | bad)
+    return cond if cond is not None else F.lit(False)
+
+
 def any_null(columns: Iterable[str]) -> Column:
     cond = None
     for c in columns:

@@ -67,9 +67,12 @@ def lookup_dimension(
 
 
 def code_table(spark: SparkSession, labels: Mapping[int, str], code: str, label: str) -> DataFrame:
-    """An inline dimension from literal (code, label) pairs; its size is fixed by the literal."""
-    schema = T.StructType([T.StructField(code, T.LongType(), False), T.StructField(label, T.StringType(), True)])
-    return spark.createDataFrame([(int(k), v) for k, v in labels.items()], schema)
+    """An inline dimension from literal (code, label) pairs; its size is fixed by the literal.
+
+    Built from literals inside the JVM (an inline table), not from Python rows.
+    """
+    rows = [F.struct(F.lit(int(k)).cast(T.LongType()).alias(code), F.lit(v).alias(label)) for k, v in labels.items()]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def lookup_payment_type(df: DataFrame, labels: Mapping[int, str] = PAYMENT_TYPE_LABELS) -> DataFrame:

@@ -30,7 +30,7 @@ DISPOSITIONS = ("quarantine", "null_measure", "bad_duration", "duplicate", "clea
 
 def filter_valid(enriched: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Rows whose measures are all > 0; NULL fails, NaN passes. Predicates reach the Parquet scan."""
-    return enriched.where(MF.all_positive(measures))
+    return enriched.where(MF.positive_predicate(measures))
 
 
 def drop_null_required(df: DataFrame, required: Sequence[str] = ("passenger_count",)) -> DataFrame:
@@ -50,7 +50,7 @@ def filter_positive_duration(df: DataFrame) -> DataFrame:
 
 def quarantine_invalid(enriched: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Rows with any measure <= 0. NULL and NaN do not qualify; nothing is deduplicated."""
-    return enriched.where(MF.any_not_positive(measures))
+    return enriched.where(MF.not_positive_predicate(measures))
 
 
 def survivor_order(columns: Sequence[str], key: Sequence[str] = TRIP_KEY, lead: Sequence[str] = SURVIVOR_LEAD) -> list[Column]:

@@ -18,6 +18,7 @@ in the key, and leaving them out of the shuffle keeps it narrower.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -162,8 +163,12 @@ def backfill_periods(
         counted = part.observe(seen, *count_by_period(group, "n_"))
         clean = clean_rows(part, zones_ok, rules, stamp, checked=True)
         quarantine = quarantine_rows(counted, zones_ok, rules, checked=True)
-        staged_clean = stage_partitioned(clean, clean_root, group, run_id)
-        staged_quarantine = stage_partitioned(quarantine, quarantine_root, group, run_id)
+        # The two writes are independent Spark jobs; submitting them together lets
+        # the scheduler fill the cluster with both instead of idling on the tail of one.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            clean_job = pool.submit(stage_partitioned, clean, clean_root, group, run_id)
+            quarantine_job = pool.submit(stage_partitioned, quarantine, quarantine_root, group, run_id)
+            staged_clean, staged_quarantine = clean_job.result(), quarantine_job.result()
         raw_counts = observed_counts(seen, group)
         if raw_counts is None:
             raw_counts = {p: 0 for p in group}
