@@ -7,7 +7,6 @@ session time zone and no daylight-saving hour is lost or repeated.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,7 +17,8 @@ _UNITS_PER_SECOND = {"s": 1, "ms": 1_000, "us": 1_000_000, "ns": 1_000_000_000}
 
 
 def _epoch_ntz() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast(T.TimestampNTZType())
+    # A SQL literal: a Python datetime literal would first be read in the session time zone.
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: Column | str) -> Column:
