@@ -86,8 +86,9 @@ def stage_partitioned(
     counts = observed_counts(obs, periods)
     if counts is None:
         counts = {p: 0 for p in periods}
-        written = df.sparkSession.read.parquet(staging) if FileSystem(df.sparkSession).exists(staging) else None
-        if written is not None and PERIOD in written.columns:
+        folders = [n for n in FileSystem(df.sparkSession).list_names(staging, dirs_only=True) if n.startswith(f"{PERIOD}=")]
+        if folders:
+            written = df.sparkSession.read.option("basePath", staging).parquet(staging)
             for row in written.groupBy(PERIOD).count().collect():
                 counts[row[0]] = int(row[1])
     return StagedWrite(root=root, staging=staging, run_id=run_id, counts=counts)
