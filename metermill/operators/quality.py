@@ -116,30 +116,33 @@ def track_rejections(
 
     ``decoded`` holds decoded trips with ``trip_duration`` and a physical row
     identity ``row_id`` (for file scans, the file and the row's index in it).
-    Rows failing a rule are labelled in place, with no shuffle. Rows that pass
-    are ranked in two skew-safe steps: the survivor of every key is chosen by
-    :func:`dedup_trips` (reduced map-side), and rows learn whether they are
-    their key's survivor by a join on the row identity, which is unique and so
-    spreads evenly however many rows share a trip key.
+    Rows that pass every rule are ranked in two skew-safe steps: the survivor
+    of every key is chosen by :func:`dedup_trips` (reduced map-side), and all
+    rows learn whether they are their key's survivor by one left join on the
+    row identity, which is unique and so spreads evenly however many rows
+    share a trip key. Rows failing a rule keep the first rule they failed.
     """
     labelled = with_rule_outcome(decoded, measures)
     keep = list(output) if output is not None else [c for c in decoded.columns if c not in row_id]
-    passing = labelled.where(F.col("__outcome") == F.lit("candidate"))
+    candidate = F.col("__outcome") == F.lit("candidate")
     ranked_cols = [c for c in decoded.columns if c not in row_id]
     order = survivor_order(ranked_cols, key) + [F.col(c).asc() for c in row_id]
-    survivors = dedup_trips(passing.select(*ranked_cols, *row_id), key, order).select(
+    survivors = dedup_trips(labelled.where(candidate).select(*ranked_cols, *row_id), key, order).select(
         *row_id, F.lit(True).alias("__survivor")
     )
-    ranked = passing.join(survivors, list(row_id), "left").withColumn(
-        "disposition",
-        F.when(F.col("__survivor"), F.lit("clean")).otherwise(F.lit("duplicate")),
-    ).withColumn(
-        "reject_reasons",
-        F.when(F.col("__survivor"), F.array().cast("array<string>")).otherwise(F.array(F.lit("duplicate"))),
+    survived = F.coalesce(F.col("__survivor"), F.lit(False))
+    out = labelled.select(*keep, *row_id, "__outcome", "reject_reasons").join(survivors, list(row_id), "left")
+    return out.select(
+        *keep,
+        F.when(~candidate, F.col("__outcome"))
+        .when(survived, F.lit("clean"))
+        .otherwise(F.lit("duplicate"))
+        .alias("disposition"),
+        F.when(~candidate, F.col("reject_reasons"))
+        .when(survived, F.array().cast("array<string>"))
+        .otherwise(F.array(F.lit("duplicate")))
+        .alias("reject_reasons"),
     )
-    failed = labelled.where(F.col("__outcome") != F.lit("candidate")).withColumn("disposition", F.col("__outcome"))
-    cols = [*keep, "disposition", "reject_reasons"]
-    return failed.select(*cols).unionByName(ranked.select(*cols))
 
 
 def disposition_totals(
