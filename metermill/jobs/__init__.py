@@ -10,6 +10,7 @@ a fresh run folder in the session's shared folder and return what they read back
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -315,8 +316,13 @@ def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "clean")
     clean_root, quarantine_root = f"{out}/clean", f"{out}/quarantine"
     trips, zones = read_trips(spark, tables_dir), read_zones(spark, tables_dir)
-    for period in cleaning.present_periods(trips):
+
+    def monthly(period: str) -> None:
         cleaning.clean_trips(trips.where(F.col(PERIOD) == F.lit(period)), zones, period, clean_root, quarantine_root)
+
+    # Monthly jobs are independent; submitting several at once keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(monthly, cleaning.present_periods(trips)))
     return scan_partitioned_parquet(spark, clean_root, PERIOD_CLEAN_SCHEMA)
 
 
