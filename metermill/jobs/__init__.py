@@ -239,6 +239,11 @@ def disposition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.disposition_counts(_decoded_with_duration(spark, tables_dir))
 
 
+def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows each validation rule rejects per period, and how many duplicates were merged."""
+    return ops.rejection_reason_counts(_decoded_with_duration(spark, tables_dir))
+
+
 def measure_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.measure_rejection_counts(read_trips(spark, tables_dir))
 
@@ -274,6 +279,11 @@ def zone_pair_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.zone_pair_trip_counts(clean_trip_rows(spark, tables_dir))
 
 
+def hourly_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demand profile of clean pickups per period, zone and hour of day."""
+    return ops.hourly_zone_demand(clean_trip_rows(spark, tables_dir))
+
+
 def approx_zone_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_zone_speed_quantiles(clean_trip_rows(spark, tables_dir))
 

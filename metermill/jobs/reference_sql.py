@@ -306,3 +306,18 @@ FROM trip_records"""
 TYPED_SCAN_SQL = f"SELECT source_period, {_RAW19} FROM trip_records"
 
 REQUIRED_PRESENT_SQL = f"SELECT source_period, {_RAW19} FROM trip_records WHERE passenger_count IS NOT NULL"
+
+REJECTION_REASON_COUNTS_SQL = f"""WITH {_TIMED}, {_DISPOSITION},
+reasons AS (
+  SELECT source_period, unnest({_REASONS}) AS reason FROM dispositions
+)
+SELECT * FROM (
+  SELECT source_period, reason, count(*) AS n_rows FROM reasons GROUP BY ALL
+  UNION ALL
+  SELECT source_period, 'duplicate', n_candidates - n_clean FROM totals
+) WHERE n_rows > 0"""
+
+HOURLY_ZONE_DEMAND_SQL = f"""WITH {_CLEAN_NO_STAMP}
+SELECT source_period, PULocationID, hour(tpep_pickup_datetime) AS pickup_hour, count(*) AS n_trips,
+  sum(total_amount) AS total_amount_sum, avg(trip_duration) AS avg_duration
+FROM clean GROUP BY ALL"""

@@ -7,6 +7,7 @@ from .audit import (
     duplicate_trip_groups,
     measure_rejection_counts,
     out_of_period_trips,
+    rejection_reason_counts,
     zone_key_check,
 )
 from .enrich import attach_zones, decode_times, decode_trips, enrich_trips, enriched_layout, reshape_columns
@@ -27,6 +28,7 @@ from .quality import (
     filter_positive_duration,
     filter_valid,
     quarantine_invalid,
+    rule_checks,
     survivor_order,
     track_rejections,
     with_rule_outcome,
@@ -36,6 +38,7 @@ from .reports import (
     approx_daily_distinct_routes,
     approx_zone_speed_quantiles,
     daily_trip_summary,
+    hourly_zone_demand,
     zone_pair_trip_counts,
 )
 
@@ -68,6 +71,9 @@ __all__ = [
     "prepare_dimension",
     "project_clean",
     "quarantine_invalid",
+    "rejection_reason_counts",
+    "hourly_zone_demand",
+    "rule_checks",
     "reshape_columns",
     "run_time",
     "stamp_lineage",

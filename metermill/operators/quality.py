@@ -82,20 +82,27 @@ def candidate_condition(measures: Sequence[str] = MEASURES) -> Column:
     return MF.all_positive(measures) & F.coalesce(F.col("trip_duration") > F.lit(0.0), F.lit(False))
 
 
+def rule_checks(measures: Sequence[str] = MEASURES) -> list[tuple[str, Column]]:
+    """Every validation rule as (reason name, violated?) with never-NULL conditions.
+
+    Requires ``trip_duration``.
+    """
+    checks = [(f"{m}_not_positive", F.coalesce(F.col(m) <= F.lit(0), F.lit(False))) for m in measures]
+    checks += [(f"{m}_null", F.col(m).isNull()) for m in measures]
+    dur = F.col("trip_duration")
+    checks.append(("trip_duration_null", dur.isNull()))
+    checks.append(("trip_duration_not_positive", F.coalesce(dur <= F.lit(0.0), F.lit(False))))
+    return checks
+
+
 def with_rule_outcome(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Add ``__outcome``: the first failing rule ('quarantine', 'null_measure', 'bad_duration')
     or 'candidate', and ``reject_reasons``: one name per violated rule.
 
     Requires ``trip_duration``.
     """
-    reasons = []
-    for m in measures:
-        reasons.append(F.when(F.coalesce(F.col(m) <= F.lit(0), F.lit(False)), F.lit(f"{m}_not_positive")))
-    for m in measures:
-        reasons.append(F.when(F.col(m).isNull(), F.lit(f"{m}_null")))
+    reasons = [F.when(cond, F.lit(name)) for name, cond in rule_checks(measures)]
     dur = F.col("trip_duration")
-    reasons.append(F.when(dur.isNull(), F.lit("trip_duration_null")))
-    reasons.append(F.when(F.coalesce(dur <= F.lit(0.0), F.lit(False)), F.lit("trip_duration_not_positive")))
     outcome = (
         F.when(MF.any_not_positive(measures), F.lit("quarantine"))
         .when(MF.any_null(measures), F.lit("null_measure"))
@@ -150,20 +157,22 @@ def disposition_totals(
     key: Sequence[str] = TRIP_KEY,
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """Per period: raw rows, rows per failing rule, candidates and distinct candidate keys.
+    """Per period: raw rows, rows per failing rule and per reason, candidates and distinct candidate keys.
 
     Two hash aggregations with map-side combine; no row is ranked. The clean
     count equals the number of keys with at least one candidate, since each
-    such key yields exactly one survivor.
+    such key yields exactly one survivor. Reason counts are in ``reason__<name>``.
     """
     labelled = with_rule_outcome(decoded, measures)
     o = F.col("__outcome")
+    checks = rule_checks(measures)
     per_key = labelled.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(o == "quarantine").alias("nq"),
         F.count_if(o == "null_measure").alias("nn"),
         F.count_if(o == "bad_duration").alias("nb"),
         F.count_if(o == "candidate").alias("nc"),
+        *[F.count_if(cond).alias(f"reason__{name}") for name, cond in checks],
     )
     return per_key.groupBy(PERIOD).agg(
         F.sum("n").alias("n_raw"),
@@ -172,4 +181,5 @@ def disposition_totals(
         F.sum("nb").alias("n_bad_duration"),
         F.sum("nc").alias("n_candidates"),
         F.count_if(F.col("nc") > 0).alias("n_clean"),
+        *[F.sum(f"reason__{name}").alias(f"reason__{name}") for name, _ in checks],
     )

@@ -73,3 +73,14 @@ def approx_daily_distinct_routes(clean: DataFrame, rsd: float = 0.01) -> DataFra
         F.count(F.lit(1)).cast("long").alias("n_trips"),
         F.approx_count_distinct(pair, rsd).cast("long").alias("approx_routes"),
     )
+
+
+def hourly_zone_demand(clean: DataFrame) -> DataFrame:
+    """Per period, pickup zone and hour of day: trips, revenue and mean duration of clean trips."""
+    return clean.groupBy(
+        "source_period", "PULocationID", F.hour("tpep_pickup_datetime").alias("pickup_hour")
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("n_trips"),
+        F.sum("total_amount").alias("total_amount_sum"),
+        F.avg("trip_duration").alias("avg_duration"),
+    )
