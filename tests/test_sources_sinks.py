@@ -214,3 +214,16 @@ def test_upsert_replaces_matching_keys_and_is_idempotent(spark, zones, tmp_path)
     upsert_trips(spark, root, update)
     got = sorted((r.tpep_pickup_datetime.day, r.fare_amount) for r in scan_partitioned_parquet(spark, root, PERIOD_CLEAN_SCHEMA).collect())
     assert got == [(3, 99.0), (5, 10.0), (9, 10.0)]
+
+
+def test_backfill_reports_missing_periods_and_counts_in_chunks(spark, zones, tmp_path):
+    rows = [trip(), trip(VendorID=2), trip(fare_amount=-1.0), trip(passenger_count=None)]
+    rows += [trip(pickup=dt.datetime(2024, 2, 10, 12), **{PERIOD: "2024-02"})]
+    report = cleaning.backfill_periods(
+        frame(spark, rows), zones, str(tmp_path / "c"), str(tmp_path / "q"),
+        periods=["2024-01", "2024-02", "2024-05"], periods_per_job=1,
+    )
+    assert report.missing == ["2024-05"]
+    assert report.published == ["2024-01", "2024-02"]
+    assert report.counts["2024-01"] == {"n_raw": 4, "n_clean": 1, "n_quarantine": 1}
+    assert report.counts["2024-02"] == {"n_raw": 1, "n_clean": 1, "n_quarantine": 0}
