@@ -227,3 +227,16 @@ def test_backfill_reports_missing_periods_and_counts_in_chunks(spark, zones, tmp
     assert report.published == ["2024-01", "2024-02"]
     assert report.counts["2024-01"] == {"n_raw": 4, "n_clean": 1, "n_quarantine": 1}
     assert report.counts["2024-02"] == {"n_raw": 1, "n_clean": 1, "n_quarantine": 0}
+
+
+def test_doubles_kept_as_text_round_trip_nan_and_negative_zero(spark, zones):
+    from metermill.schemas import CLEAN_SCHEMA
+    from metermill.sinks.jdbc import doubles_as_text
+
+    url = f"jdbc:derby:memory:n{uuid.uuid4().hex[:8]};create=true"
+    create, read = doubles_as_text(CLEAN_SCHEMA)
+    rows = cleaning.clean_rows(frame(spark, [trip(fare_amount=float("nan"), tip_amount=-0.0)]), zones).select(*CLEAN_COLUMNS)
+    write_jdbc_append(rows, url, "trips", DERBY, column_types=create)
+    [back] = read_jdbc(spark, url, "trips", DERBY, custom_schema=f"{CLEAN_TABLE_TIMES}, {read}").collect()
+    assert back.fare_amount != back.fare_amount
+    assert str(back.tip_amount) == "-0.0" and back.total_amount == 14.0
