@@ -134,7 +134,9 @@ def backfill_periods(
 
     ``raw`` holds raw rows tagged with ``source_period``. ``periods`` defaults
     to every period present; requested periods absent from the input are
-    reported, not an error. Periods are processed ``periods_per_job`` at a
+    reported, not an error, and their earlier output is left untouched.
+    ``present`` lists the periods known to have input (for example from a
+    file listing); a period in it with no rows is replaced by nothing. Periods are processed ``periods_per_job`` at a
     time (all at once by default); each group is one clean and one quarantine
     write to staging, then its periods are published one by one. With
     ``resume_token`` every published period is recorded, and periods already
@@ -145,11 +147,18 @@ def backfill_periods(
     fs = FileSystem(spark)
     run_id = new_run_id()
     stamp = run_time(at)
-    have = list(present) if present is not None else present_periods(raw)
-    wanted = list(periods) if periods is not None else list(have)
+    # With named periods, presence is learnt from the rows counted during the
+    # write instead of a separate pass over the period column.
+    if present is not None:
+        have: set[str] | None = set(present)
+    elif periods is None:
+        have = set(present_periods(raw))
+    else:
+        have = None
+    wanted = list(periods) if periods is not None else sorted(have or ())
     report = BackfillReport(run_id=run_id)
-    report.missing = [p for p in wanted if p not in set(have)]
-    todo = [p for p in wanted if p in set(have)]
+    report.missing = [p for p in wanted if have is not None and p not in have]
+    todo = [p for p in wanted if have is None or p in have]
     if resume_token:
         done = done_periods(fs, clean_root, resume_token)
         report.skipped = [p for p in todo if p in done]
@@ -175,6 +184,10 @@ def backfill_periods(
             for row in part.groupBy(PERIOD).count().collect():
                 raw_counts[row[0]] = int(row[1])
         for p in group:
+            if have is None and raw_counts.get(p, 0) == 0:
+                # A named period without input rows: reported, its earlier output left as it is.
+                report.missing.append(p)
+                continue
             publish_period(fs, staged_clean, p)
             publish_period(fs, staged_quarantine, p)
             counts = {

@@ -240,3 +240,14 @@ def test_doubles_kept_as_text_round_trip_nan_and_negative_zero(spark, zones):
     [back] = read_jdbc(spark, url, "trips", DERBY, custom_schema=f"{CLEAN_TABLE_TIMES}, {read}").collect()
     assert back.fare_amount != back.fare_amount
     assert str(back.tip_amount) == "-0.0" and back.total_amount == 14.0
+
+
+def test_named_period_without_input_keeps_its_earlier_output(spark, zones, tmp_path):
+    clean_root, quarantine_root = str(tmp_path / "c"), str(tmp_path / "q")
+    first = cleaning.backfill_periods(frame(spark, [trip()]), zones, clean_root, quarantine_root)
+    assert first.published == ["2024-01"]
+    feb = frame(spark, [trip(pickup=dt.datetime(2024, 2, 10, 12), **{PERIOD: "2024-02"})])
+    again = cleaning.backfill_periods(feb, zones, clean_root, quarantine_root, periods=["2024-01", "2024-02"])
+    assert again.missing == ["2024-01"] and again.published == ["2024-02"]
+    back = scan_partitioned_parquet(spark, clean_root, PERIOD_CLEAN_SCHEMA)
+    assert sorted(r[PERIOD] for r in back.collect()) == ["2024-01", "2024-02"]
