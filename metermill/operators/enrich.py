@@ -11,15 +11,12 @@ joining later keeps them out of the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from .. import functions as MF
 from ..schemas import ENRICHED_COLUMNS, PERIOD
 from ..settings import DEFAULT_RULES, TripRules
 from .lookup import lookup_payment_type, lookup_zone_names
 
-_ZONE_DEPENDENT = ("Pickup_Zone", "Dropoff_Zone", "trip_type")
-
 
 def decode_times(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Replace both epoch columns by ``timestamp_ntz`` values truncated to whole seconds."""

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from .. import functions as MF
 from ..schemas import MEASURES, PERIOD, TRIP_KEY
-from ..settings import DEFAULT_RULES, TripRules
 
 # The survivor of a key is the first row by these columns, then by every remaining column.
 SURVIVOR_LEAD = ("tpep_dropoff_datetime", "VendorID", "total_amount")
