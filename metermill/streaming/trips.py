@@ -4,8 +4,8 @@ Deduplication must see every row of a period, and a later file of a period
 can bring a better survivor than an earlier one, so appending per-batch
 results would be wrong. Each micro-batch instead:
 
-1. records, under ``<state>/batches/<batch id>.json``, which files it delivered
-   and their periods (a few rows of metadata, written once per batch id);
+1. records which files it delivered for each period (a few rows of metadata,
+   written once per period and batch id);
 2. re-reads every recorded file of the periods it touched, and
 3. republishes those periods whole through the staged period writer.
 
@@ -50,35 +50,46 @@ def raw_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 class PeriodRepublisher:
-    """``foreachBatch`` handler: record the batch's files, then rebuild every period it touched."""
+    """``foreachBatch`` handler: record the batch's files per period, then rebuild every period it touched.
+
+    Records live under ``<state>/files/source_period=P/<batch id>.json``, one
+    small file per (period, batch), so a batch lists only the records of the
+    periods it touched, however long the stream has run.
+    """
 
     def __init__(self, state_root: str, rebuild: Callable[[SparkSession, DataFrame, list[str]], None]):
         self.state_root = state_root.rstrip("/")
         self.rebuild = rebuild
 
-    def _record(self, fs: FileSystem, batch: DataFrame, batch_id: int) -> None:
-        path = f"{self.state_root}/batches/{batch_id:012d}.json"
-        if fs.exists(path):
-            return
-        files = [(r[0], r[1]) for r in batch.select(_FILE, PERIOD).distinct().collect()]
-        fs.write_text(path, json.dumps(sorted(files)))
+    def _folder(self, period: str) -> str:
+        return f"{self.state_root}/files/{PERIOD}={period}"
+
+    def _record(self, fs: FileSystem, batch: DataFrame, batch_id: int) -> list[str]:
+        delivered: dict[str, list[str]] = {}
+        for path, period in batch.select(_FILE, PERIOD).distinct().collect():
+            delivered.setdefault(period, []).append(path)
+        for period, paths in delivered.items():
+            record = f"{self._folder(period)}/{batch_id:012d}.json"
+            if not fs.exists(record):
+                fs.write_text(record, json.dumps(sorted(paths)))
+        return sorted(delivered)
 
-    def _files(self, fs: FileSystem) -> list[tuple[str, str]]:
+    def _files(self, fs: FileSystem, periods: list[str]) -> list[str]:
         out = set()
-        folder = f"{self.state_root}/batches"
-        for name in fs.list_names(folder):
-            if name.endswith(".json"):
-                out.update(tuple(x) for x in json.loads(fs.read_text(f"{folder}/{name}") or "[]"))
+        for period in periods:
+            folder = self._folder(period)
+            for name in fs.list_names(folder):
+                if name.endswith(".json"):
+                    out.update(json.loads(fs.read_text(f"{folder}/{name}") or "[]"))
         return sorted(out)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fs = FileSystem(spark)
-        self._record(fs, batch, batch_id)
-        touched = sorted({p for _, p in json.loads(fs.read_text(f"{self.state_root}/batches/{batch_id:012d}.json"))})
+        touched = self._record(fs, batch, batch_id)
         if not touched:
             return
-        paths = sorted({f for f, p in self._files(fs) if p in touched})
+        paths = self._files(fs, touched)
         raw = scan_typed_parquet(spark, *paths).select(period_from_file().alias(PERIOD), *RAW_TRIP_SCHEMA.fieldNames())
         self.rebuild(spark, raw, touched)
 
