@@ -158,27 +158,23 @@ def disposition_totals(
 ) -> DataFrame:
     """Per period: raw rows, rows per failing rule and per reason, candidates and distinct candidate keys.
 
-    Two hash aggregations with map-side combine; no row is ranked. The clean
-    count equals the number of keys with at least one candidate, since each
-    such key yields exactly one survivor. Reason counts are in ``reason__<name>``.
+    No row is ranked. Counts per period combine inside each map task, so only
+    a few rows per task are shuffled; the clean count is the number of
+    distinct candidate keys (each yields exactly one survivor), for which only
+    the key columns of candidate rows are shuffled. Reason counts are in
+    ``reason__<name>``.
     """
     labelled = with_rule_outcome(decoded, measures)
     o = F.col("__outcome")
     checks = rule_checks(measures)
-    per_key = labelled.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(o == "quarantine").alias("nq"),
-        F.count_if(o == "null_measure").alias("nn"),
-        F.count_if(o == "bad_duration").alias("nb"),
-        F.count_if(o == "candidate").alias("nc"),
+    per_period = labelled.groupBy(PERIOD).agg(
+        F.count(F.lit(1)).alias("n_raw"),
+        F.count_if(o == "quarantine").alias("n_quarantine"),
+        F.count_if(o == "null_measure").alias("n_null_measure"),
+        F.count_if(o == "bad_duration").alias("n_bad_duration"),
+        F.count_if(o == "candidate").alias("n_candidates"),
         *[F.count_if(cond).alias(f"reason__{name}") for name, cond in checks],
     )
-    return per_key.groupBy(PERIOD).agg(
-        F.sum("n").alias("n_raw"),
-        F.sum("nq").alias("n_quarantine"),
-        F.sum("nn").alias("n_null_measure"),
-        F.sum("nb").alias("n_bad_duration"),
-        F.sum("nc").alias("n_candidates"),
-        F.count_if(F.col("nc") > 0).alias("n_clean"),
-        *[F.sum(f"reason__{name}").alias(f"reason__{name}") for name, _ in checks],
-    )
+    keys = labelled.where(o == "candidate").select(*key).distinct()
+    clean = keys.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("n_clean"))
+    return per_period.join(clean, PERIOD, "left").withColumn("n_clean", F.coalesce(F.col("n_clean"), F.lit(0)))
