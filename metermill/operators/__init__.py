@@ -10,7 +10,16 @@ from .audit import (
     rejection_reason_counts,
     zone_key_check,
 )
-from .enrich import attach_zones, decode_times, decode_trips, enrich_trips, enriched_layout, reshape_columns
+from .enrich import (
+    attach_zones,
+    decode_codes,
+    decode_times,
+    decode_trips,
+    derive_flags,
+    enrich_trips,
+    enriched_layout,
+    reshape_columns,
+)
 from .lineage import project_clean, run_time, stamp_lineage
 from .lookup import (
     DuplicateDimensionKey,
@@ -53,7 +62,9 @@ __all__ = [
     "cross_file_duplicates",
     "daily_trip_summary",
     "decode_times",
+    "decode_codes",
     "decode_trips",
+    "derive_flags",
     "dedup_trips",
     "disposition_counts",
     "disposition_totals",

@@ -29,18 +29,17 @@ def decode_times(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def decode_trips(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Decode times and codes and derive the row-local flags; no zone names yet."""
-    df = decode_times(raw, rules)
-    df = df.withColumns(
-        {
-            "store_and_fwd_flag_bool": MF.decode_yes_no("store_and_fwd_flag"),
-            "RatecodeID": MF.label_code("RatecodeID", rules.rate_labels),
-        }
-    )
-    df = lookup_payment_type(df, rules.payment_labels)
+def decode_codes(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Decode times and replace the rate and payment codes by their labels."""
+    df = decode_times(raw, rules).withColumn("RatecodeID", MF.label_code("RatecodeID", rules.rate_labels))
+    return lookup_payment_type(df, rules.payment_labels)
+
+
+def derive_flags(df: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """The decoded yes/no flag and the calendar and trip flags: functions of one row's columns."""
     return df.withColumns(
         {
+            "store_and_fwd_flag_bool": MF.decode_yes_no("store_and_fwd_flag"),
             "is_airport_trip": MF.is_airport_trip("PULocationID", "DOLocationID", rules.airport_ids),
             "is_night_trip": MF.is_night("tpep_pickup_datetime", rules.night_hours),
             "is_weekend_trip": MF.is_weekend("tpep_pickup_datetime", rules.weekend_days),
@@ -50,6 +49,22 @@ def decode_trips(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+# Columns derive_flags adds; none of them needs more than the row itself.
+DERIVED_FLAGS = (
+    "store_and_fwd_flag_bool",
+    "is_airport_trip",
+    "is_night_trip",
+    "is_weekend_trip",
+    "pickup_date",
+    "is_zero_distance_trip",
+)
+
+
+def decode_trips(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Decode times and codes and derive the row-local flags; no zone names yet."""
+    return derive_flags(decode_codes(raw, rules), rules)
+
+
 def attach_zones(df: DataFrame, zones: DataFrame, rules: TripRules = DEFAULT_RULES, checked: bool = False) -> DataFrame:
     """Add pickup and dropoff zone names and the trip type that compares them."""
     out = lookup_zone_names(df, zones, checked=checked, max_broadcast_rows=rules.max_broadcast_rows)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as MF
 from ..fs import FileSystem
-from ..operators.enrich import attach_zones, decode_trips, enrich_trips, enriched_layout
+from ..operators.enrich import DERIVED_FLAGS, attach_zones, decode_trips, derive_flags, enrich_trips, enriched_layout
 from ..operators.lineage import project_clean, run_time, stamp_lineage
 from ..operators.lookup import prepare_dimension
 from ..operators.quality import (
@@ -37,6 +37,7 @@ from ..operators.quality import (
     filter_valid,
     quarantine_invalid,
     survivor_order,
+    with_trip_duration,
 )
 from ..schemas import ENRICHED_COLUMNS, PERIOD, TRIP_KEY
 from ..settings import DEFAULT_RULES, TripRules
@@ -69,10 +70,17 @@ def candidates(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
 
 
 def unique_trips(raw: DataFrame, zones: DataFrame, rules: TripRules = DEFAULT_RULES, checked: bool = False) -> DataFrame:
-    """One candidate row per trip key and period, with zone names; enriched layout plus ``trip_duration``."""
-    rows = candidates(raw, rules)
+    """One candidate row per trip key and period, with zone names; enriched layout plus ``trip_duration``.
+
+    Flags, pickup date and duration are functions of columns in the key or
+    earlier in the survivor order, so they cannot change which row survives:
+    they are dropped before the shuffle and derived again after it, like the
+    zone names.
+    """
+    rows = candidates(raw, rules).drop(*DERIVED_FLAGS, "trip_duration")
     unique = dedup_trips(rows, TRIP_KEY, survivor_order(rows.columns, TRIP_KEY))
-    named = attach_zones(unique, zones, rules, checked=checked)
+    derived = with_trip_duration(derive_flags(unique, rules))
+    named = attach_zones(derived, zones, rules, checked=checked)
     return enriched_layout(named, extra=("trip_duration",))
 
 
