@@ -231,3 +231,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents over four-word shingles, one row per document."""
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=4)
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns, without those whose group has a document with a smaller doc_id."""
+    dropped = near_duplicate_groups(docs, shingle_words, percent).where("NOT kept").select("doc_id")
+    return join_checked(docs, dropped, ["doc_id"], "left_anti", MAX_BROADCAST_IDS)[0].select(docs.columns)
