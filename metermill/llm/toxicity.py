@@ -64,7 +64,7 @@ class ToxicityModel:
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """Probability of toxic for every row, 0 to 1; null and empty texts get that of the bias alone."""
-        weights = np.append(self.weights, 0.0)
+        weights = np.append(self.weights, np.float32(0))
         total, count = np.zeros(len(column)), np.zeros(len(column))
         for buckets, starts in _pieces(column):
             total += np.add.reduceat(weights[buckets], starts[:-1])
@@ -94,7 +94,7 @@ def train(
     """
     prior = float(np.log(np.clip(toxic_share, 1e-6, 1 - 1e-6) / (1 - np.clip(toxic_share, 1e-6, 1 - 1e-6))))
     if not 0 < labels.sum() < len(labels):
-        return ToxicityModel(np.zeros(BUCKETS), prior)
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), prior)
     epochs = -(-steps // len(rows))
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -126,19 +126,28 @@ def train(
 HELD_OUT = "pmod(crc32(cast(doc_id AS string)), 4) = 2"
 
 
-def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        found = features(batch.column("text"))
-        columns = [pa.array([x[k].tobytes() for x in found], pa.binary()) for k in (0, 1)]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), *columns], ["toxic", "buckets", "shares"])
+def _trained(toxic_share: float):
+    """One row (weights, bias) from all rows (toxic, text) of a partition, whatever their order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in slices(batches, "text"):
+            found = features(batch.column("text"))
+            rows += [(label, b.tobytes(), s) for label, (b, s) in zip(batch.column("toxic").to_pylist(), found, strict=True)]
+        rows.sort(key=lambda x: x[:2])
+        model = train([(np.frombuffer(b, np.int32), s) for _, b, s in rows], np.array([x[0] for x in rows], int), toxic_share)
+        weights = pa.array([model.weights.astype(np.float32).tobytes()], pa.binary())
+        yield pa.RecordBatch.from_arrays([weights, pa.array([model.bias])], ["weights", "bias"])
+
+    return run
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic 0/1) marks, held-out rows excluded.
 
     At most ``sample_per_class`` texts of each class are read, chosen by a hash of
-    doc_id; only their piece counts reach the Spark driver. The share of toxic
-    texts is taken over all labels. Null ids or labels are left out; of labels
+    doc_id; one task trains on them and hands back only the weights. The share of
+    toxic texts is taken over all labels. Null ids or labels are left out; of labels
     that disagree on a doc_id the higher counts.
     """
     known = (
@@ -151,15 +160,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_C
         known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class) for kind in (1, 0)
     )
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sample = texts.join(F.broadcast(toxic.union(clean)), "doc_id").select("doc_id", "toxic", "text")
-    # Sorted, as training depends on the order of its rows.
-    rows = sorted(map(tuple, sample.select("toxic", "text").mapInArrow(_extracted, "toxic int, buckets binary, shares binary").collect()))
-    share = known.agg(F.avg("toxic")).first()[0]
-    return train(
-        [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for _, b, s in rows],
-        np.array([label for label, _, _ in rows], int),
-        0.0 if share is None else share,
-    )
+    share = known.agg(F.avg("toxic")).first()[0] or 0.0
+    sample = texts.join(F.broadcast(toxic.union(clean)), "doc_id").select("toxic", "text")
+    model = sample.repartition(1).mapInArrow(_trained(share), "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(model.weights, np.float32), model.bias) if model else train([], np.zeros(0, int), share)
 
 
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
