@@ -33,7 +33,7 @@ OVERLAP_CHARS = 1_024
 #: Characters after a boundary that can decide whether it is one.
 LOOK_AHEAD = 4
 #: Pre-tokens remembered by a task with their ids; beyond it the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once; keeps the 8-byte-per-byte work arrays small whatever the batch size.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
