@@ -267,16 +267,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, spans, removed = [], [], []
         for text, marks in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("marks").to_pylist(), strict=True):
             data = np.frombuffer(text or b"", np.uint8)
-            change = np.zeros(len(data) + 1, np.int64)
-            found = np.frombuffer(b"".join(marks or []), np.int64).reshape(-1, 2)
-            for before in range(STARTS):
-                starts = found[found[:, 1] >> before & 1 == 1, 0] - before
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + WINDOW, -1)
-            gone = np.cumsum(change)[:-1] > 0
+            if not marks:
+                texts.append(text or b"")
+                removed.append(0)
+                spans.append(0)
+                continue
+            found = np.frombuffer(b"".join(marks), np.int64).reshape(-1, 2)
+            mark, before = np.nonzero(found[:, 1:] >> np.arange(STARTS) & 1)
+            starts, n = found[mark, 0] - before, len(data) + 1
+            gone = np.cumsum(np.bincount(starts, minlength=n) - np.bincount(starts + WINDOW, minlength=n))[:-1] > 0
             texts.append(data[~gone].tobytes())
             removed.append(int(gone.sum()))
-            spans.append(int(np.count_nonzero(gone & ~np.concatenate(([False], gone[:-1])))) if len(gone) else 0)
+            spans.append(int(np.count_nonzero(gone & ~np.concatenate(([False], gone[:-1])))))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(t) + n for t, n in zip(texts, removed, strict=True)], pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(texts, pa.binary())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
