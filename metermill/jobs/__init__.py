@@ -284,6 +284,16 @@ def hourly_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.hourly_zone_demand(clean_trip_rows(spark, tables_dir))
 
 
+def monthly_revenue_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of clean trips per period and payment label."""
+    return ops.monthly_revenue_by_payment_type(clean_trip_rows(spark, tables_dir))
+
+
+def profile_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A profile of every column of each monthly delivery, before cleaning."""
+    return ops.profile_raw_trips(read_trips(spark, tables_dir))
+
+
 def approx_zone_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_zone_speed_quantiles(clean_trip_rows(spark, tables_dir))
 

@@ -48,6 +48,8 @@ from .reports import (
     approx_zone_speed_quantiles,
     daily_trip_summary,
     hourly_zone_demand,
+    monthly_revenue_by_payment_type,
+    profile_raw_trips,
     zone_pair_trip_counts,
 )
 
@@ -84,6 +86,8 @@ __all__ = [
     "quarantine_invalid",
     "rejection_reason_counts",
     "hourly_zone_demand",
+    "monthly_revenue_by_payment_type",
+    "profile_raw_trips",
     "rule_checks",
     "reshape_columns",
     "run_time",

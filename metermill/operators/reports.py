@@ -84,3 +84,40 @@ def hourly_zone_demand(clean: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_amount_sum"),
         F.avg("trip_duration").alias("avg_duration"),
     )
+
+
+def monthly_revenue_by_payment_type(clean: DataFrame) -> DataFrame:
+    """Trips, fares, tips and totals per period and payment label; NULL and NaN amounts add nothing."""
+    amounts = ("fare_amount", "tip_amount", "total_amount")
+    return clean.groupBy("source_period", "payment_type").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        *(F.coalesce(F.sum(F.nanvl(F.col(c), F.lit(None).cast("double"))), F.lit(0.0)).alias(f"{c}_sum") for c in amounts),
+    )
+
+
+def profile_raw_trips(trips: DataFrame, period: str = "source_period") -> DataFrame:
+    """Per period and column: rows, NULLs, NaNs, distinct values (estimated), least, greatest and mean value.
+
+    One pass: every measure is an aggregation with map-side combine, the distinct
+    counts as sketches with a standard error under 1%.
+    """
+    measures = []
+    for name, kind in trips.drop(period).dtypes:
+        value = F.col(name)
+        nan = F.isnan(value) if kind in ("double", "float") else F.lit(False)
+        number = F.lit(None).cast("double") if kind == "string" else F.when(~nan, value.cast("double"))
+        # Adding 0 makes -0 and 0 one value.
+        same = F.xxhash64(value + F.lit(0.0)) if kind in ("double", "float") else F.xxhash64(value)
+        measures.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(value.isNull()).alias("n_null"),
+                F.count_if(nan).alias("n_nan"),
+                F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), same), F.lit(14))), F.lit(0)).cast("long").alias("n_distinct"),
+                F.min(number).alias("min_value"),
+                F.max(number).alias("max_value"),
+                F.avg(number).alias("mean_value"),
+            )
+        )
+    return trips.groupBy(period).agg(F.array(*measures).alias("__m")).select(period, F.inline("__m"))

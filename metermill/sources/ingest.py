@@ -1,8 +1,8 @@
 """Fetch raw monthly files into the landing area as a distributed Spark job.
 
 Each pending file is fetched by an executor task, streamed in chunks to a
-temporary name beside its destination and renamed into place only when
-complete, so a half-written file never looks landed. A failed fetch is
+temporary name beside its destination and renamed into place only when it has
+the announced size, so a cut-off file never looks landed. A failed fetch is
 recorded as a status row and does not stop the others. Destinations may be
 local/shared paths or any URI ``pyarrow.fs`` understands.
 """
@@ -16,8 +16,10 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..fs import FileSystem
 from ..operators.joins import materialize
 
 STATUS_SCHEMA = T.StructType(
@@ -34,32 +36,38 @@ STATUS_SCHEMA = T.StructType(
 _CHUNK = 8 * 1024 * 1024
 
 
+def _copy_whole(response, out) -> int:
+    """Copy a reply and return its size; a reply shorter than it announced is an error."""
+    size = 0
+    while chunk := response.read(_CHUNK):
+        out.write(chunk)
+        size += len(chunk)
+    announced = response.headers.get("Content-Length")
+    if announced is not None and int(announced) != size:
+        raise EOFError(f"the reply ended after {size} of {announced} bytes")
+    return size
+
+
 def _fetch_one(url: str, path: str, timeout: float) -> tuple[str, int | None, str | None]:
     import urllib.request
 
     from pyarrow import fs as pafs
 
-    filesystem, target = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    info = filesystem.get_file_info(target)
-    if info.type == pafs.FileType.File:
-        return "already_landed", int(info.size), None
-    parent = target.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    tmp = f"{target}.part-{uuid.uuid4().hex}.tmp"
-    size = 0
+    filesystem = tmp = None
     try:
+        filesystem, target = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1)) if "://" in path else (pafs.LocalFileSystem(), path)
+        info = filesystem.get_file_info(target)
+        if info.type == pafs.FileType.File:
+            return "already_landed", int(info.size), None
+        filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+        tmp = f"{target}.part-{uuid.uuid4().hex}.tmp"
         with urllib.request.urlopen(url, timeout=timeout) as response, filesystem.open_output_stream(tmp) as out:
-            while True:
-                chunk = response.read(_CHUNK)
-                if not chunk:
-                    break
-                out.write(chunk)
-                size += len(chunk)
+            size = _copy_whole(response, out)
         filesystem.move(tmp, target)
         return "downloaded", size, None
     except Exception as exc:  # a failed fetch becomes a status row
         try:
-            if filesystem.get_file_info(tmp).type == pafs.FileType.File:
+            if tmp and filesystem.get_file_info(tmp).type == pafs.FileType.File:
                 filesystem.delete_file(tmp)
         except Exception:
             pass
@@ -81,14 +89,18 @@ def _fetch_batches(timeout: float):
 def ingest_files(pending: DataFrame, timeout: float = 300.0, parallelism: int | None = None) -> DataFrame:
     """Fetch every ``(period, url, path)`` row; one status row per file.
 
-    The files are spread over tasks one per partition. The status table is
+    A plain path means the cluster's default file system. The files are spread
+    evenly over tasks. The status table is
     materialized once in the shared checkpoint folder, so later actions on it
     never fetch again.
     """
     # Ship this module's task code with the job, so executors need no installed copy of it.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = pending.select("period", "url", "path")
+    root = FileSystem(pending.sparkSession).qualify("/")
+    home = "" if root.startswith("file:") else root.rstrip("/")
+    path = F.when(F.col("path").startswith("/"), F.concat(F.lit(home), "path")).otherwise(F.col("path"))
+    rows = pending.select("period", "url", path.alias("path"))
     n = parallelism or max(1, rows.count())
-    spread = rows.repartition(n, "period")
+    spread = rows.repartition(n)
     status = spread.mapInPandas(_fetch_batches(timeout), STATUS_SCHEMA)
     return materialize(status)

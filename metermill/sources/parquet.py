@@ -117,10 +117,16 @@ def raw_schema_check(spark: SparkSession, paths: Sequence[str], declared: T.Stru
     One row per (file, column): ``ok``, ``missing`` (reads as NULL),
     ``renamed_by_case`` (matches ignoring case), ``widened`` (a narrower type
     the reader widens), ``mistyped`` (the read would fail) or ``undeclared``
-    (an extra column, ignored). Only file footers are read.
+    (an extra column, ignored). Only file footers are read. Of a folder every
+    part file is checked and named.
     """
     rows = []
+    fs = FileSystem(spark)
+    parts = []
     for path in paths:
+        inside = [f"{path.rstrip('/')}/{n}" for n in fs.list_names(path) if n.endswith(".parquet") and n != path.rstrip("/").rsplit("/", 1)[-1]]
+        parts += inside or [path]
+    for path in parts:
         physical = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
         folded = {name.lower(): name for name in physical}
         seen = set()
