@@ -24,6 +24,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,9 @@ def _dealt(buckets: int):
             bucket = (grams % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             found, cuts = np.unique(bucket[order], return_index=True)
-            parts = [np.split(x[order], cuts[1:]) for x in (grams, owners, places)]
+            # Half of a hash tells the grams of one bucket apart; two that it confuses only take part in vain.
+            halves = (grams >> np.uint64(32)).astype(np.uint32)
+            parts = [np.split(x[order], cuts[1:]) for x in (halves, owners, places)]
             return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array([x.tobytes() for x in part], pa.binary()) for part in parts)], ["bucket", "hashes", "owners", "places"])
 
         for batch in slices(batches, "text"):
@@ -92,7 +95,7 @@ def _dealt(buckets: int):
 
 def _repeated(table: pa.Table) -> pa.Table:
     """(row, places) of the anchors whose gram occurs at least twice in a bucket."""
-    grams, owners, places = (np.frombuffer(b"".join(table.column(k).to_pylist()), kind) for k, kind in (("hashes", np.uint64), ("owners", np.int64), ("places", np.int32)))
+    grams, owners, places = (np.frombuffer(b"".join(table.column(k).to_pylist()), kind) for k, kind in (("hashes", np.uint32), ("owners", np.int64), ("places", np.int32)))
     order = np.argsort(grams, kind="stable")
     same = np.diff(grams[order]) == 0
     chosen = order[np.append(same, False) | np.append(False, same)]
@@ -167,7 +170,7 @@ RUNS = "bucket int, shared binary, sizes binary, tails binary, entries binary"
 
 
 def _sorted_runs(buckets: int):
-    """Front-coded runs of each bucket; in bucket -1 entries all of whose windows occur earlier in the same run."""
+    """Front-coded runs of each bucket, and, as runs without sizes, entries all of whose windows occur earlier in the same run."""
 
     def flush(suffixes: list[bytes], grams: list[int], entries: np.ndarray) -> Iterator[tuple]:
         rank = np.empty(len(entries), np.int64)
@@ -175,16 +178,17 @@ def _sorted_runs(buckets: int):
         bucket = [g % buckets for g in grams]
         around = [bytes((least, most)) + left.tobytes() for least, most, left in entries[["least", "most", "left"]]]
         order = sorted(range(len(entries)), key=lambda i: (bucket[i], suffixes[i], around[i], rank[i]))
-        known, runs = [], {}
+        known, runs = {}, {}
         for last, i in zip([None, *order[:-1]], order, strict=True):
             if last is not None and suffixes[last] == suffixes[i] and around[last] == around[i]:
-                known.append(i)
+                known.setdefault(bucket[i], []).append(i)
             else:
                 runs.setdefault(bucket[i], []).append(i)
         for key, own in runs.items():
-            yield (key, *front_coded([suffixes[i] for i in own]), entries[own].tobytes())
-        if known:
-            yield -1, b"", b"", b"", entries[known].tobytes()
+            shared, sizes, tails = front_coded([suffixes[i] for i in own])
+            yield key, shared, sizes, zstandard.compress(tails), zstandard.compress(entries[own].tobytes())
+        for key, own in known.items():
+            yield key, b"", b"", b"", zstandard.compress(entries[own].tobytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(held: tuple) -> pa.RecordBatch:
@@ -230,8 +234,15 @@ def _marks(entries: np.ndarray, starts: np.ndarray) -> pa.Table:
 
 def _earlier(table: pa.Table) -> pa.Table:
     """Merge the runs of a bucket and mark every window that has an equal one earlier in the corpus."""
-    runs = [np.frombuffer(x, _ENTRY) for x in table.column("entries").to_pylist()]
-    inputs = list(zip(*(table.column(k).to_pylist() for k in ("shared", "sizes", "tails")), strict=True))
+    runs, inputs, settled = [], [], []
+    for shared, sizes, tails, entries in zip(*(table.column(k).to_pylist() for k in ("shared", "sizes", "tails", "entries")), strict=True):
+        entries = np.frombuffer(zstandard.decompress(entries), _ENTRY)
+        if sizes:
+            runs.append(entries)
+            inputs.append((shared, sizes, zstandard.decompress(tails)))
+        else:
+            low, high = entries["least"].astype(np.uint64), entries["most"].astype(np.uint64)
+            settled.append(_marks(entries, (np.uint64(2) << high) - (np.uint64(1) << low)))
     order = np.array(list(merged(inputs)), np.int64).reshape(-1, 2)
     begins = np.concatenate(([0], np.cumsum([len(x) for x in runs])))
     source, shared = order[:, 0], order[:, 1]
@@ -251,15 +262,7 @@ def _earlier(table: pa.Table) -> pa.Table:
         again = np.ones(len(own), bool)
         again[first] = False
         starts[own[again]] |= np.uint64(1 << before)
-    return _marks(entries, starts)
-
-
-def _all_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for x in batch.column("entries").to_pylist():
-            entries = np.frombuffer(x, _ENTRY)
-            low, high = entries["least"].astype(np.uint64), entries["most"].astype(np.uint64)
-            yield from _marks(entries, (np.uint64(2) << high) - (np.uint64(1) << low)).to_batches()
+    return pa.concat_tables([_marks(entries, starts), *settled])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,9 +305,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     dealt = rows.select("row", "text").mapInArrow(_dealt(buckets), "bucket int, hashes binary, owners binary, places binary")
     repeated = dealt.groupBy("bucket").applyInArrow(_repeated, "row long, places binary")
     places = repeated.groupBy("row").agg(F.collect_list("places").alias("places"))
-    runs = store(rows.select("row", "doc", "text").join(places, "row").select("row", "doc", "text", "places").mapInArrow(_sorted_runs(buckets), RUNS), "runs")
-    settled = runs.where("bucket < 0").select("entries").mapInArrow(_all_marked, "row long, marks binary")
-    marks = store(runs.where("bucket >= 0").groupBy("bucket").applyInArrow(_earlier, "row long, marks binary").union(settled), "marks")
+    runs = rows.select("row", "doc", "text").join(places, "row").select("row", "doc", "text", "places").mapInArrow(_sorted_runs(buckets), RUNS)
+    marks = store(runs.groupBy("bucket").applyInArrow(_earlier, "row long, marks binary"), "marks")
     by_row = marks.groupBy("row").agg(F.collect_list("marks").alias("marks"))
     return rows.join(by_row, "row", "left").select("doc_id", "text", "marks").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
