@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import run_folder
-from .words import slices
+from .words import slices, text_bytes
 
 MAX_BITS = 20
 STRIDE = 128
+#: Text in one block; a longer text has a block of its own.
+BLOCK_BYTES = 1 << 22
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Words remembered by a task with their ids; beyond it the memory starts anew.
+#: Words and parts of words that a task remembers with their ids; beyond it the memory starts anew.
 REMEMBERED = 600_000
 
 
@@ -52,7 +54,7 @@ def _parts(word: str) -> tuple[str, str]:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so each word's ids are looked up if they are known."""
+    """Encodes texts with a tokenizer that drops white space: each distinct word once, and its ids are put where it stands."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -60,22 +62,40 @@ class WordEncoder:
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = {word: _parts(word) for word in set().union(*words) - self._known.keys()}
-        parts = list({x for pair in new.values() for x in pair} - self._known.keys())
+    def _learn(self, words: set[str]) -> None:
+        new = {word: _parts(word) for word in words}
+        parts = {x for pair in new.values() for x in pair}.difference(self._known)
         other = [part for part in parts if not (part.isalpha() and max(part) <= "\xff")]
         for part, found in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
             self._known[part] = array("I", found.ids).tobytes()
-        for part in set(parts).difference(other):
+        tokenize = self._tokenizer.model.tokenize
+        for part in parts.difference(other):
             # Letters only: one pre-token, so that the model alone decides.
-            found = self._tokenizer.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_SIGNS))
+            found = tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SIGNS))
             self._known[part] = array("I", [x.id for x in found]).tobytes()
         for word, (stem, sign) in new.items():
             self._known[word] = self._known[stem] + self._known[sign]
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, x)), np.uint32) for x in words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and where each text's begin (one more entry than texts)."""
+        data, rows = text_bytes(texts)
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:] = (data == ord(" ")) | (data == ord("\n"))
+        begins[rows] = True
+        begins = np.flatnonzero(begins)
+        if len(begins) < 2:
+            return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)
+        words = pa.Array.from_buffers(pa.large_utf8(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(data)]).dictionary_encode()
+        distinct = [word.rstrip(" \n") for word in words.dictionary.to_pylist()]
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        self._learn(set(distinct).difference(self._known))
+        found = [self._known[word] for word in distinct]
+        sizes = np.array([len(x) for x in found]) // 4
+        which = words.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[which])))
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which])
+        return np.frombuffer(b"".join(found), np.uint32)[places], ends[np.searchsorted(begins, rows)]
 
 
 @lru_cache(maxsize=2)
@@ -165,9 +185,8 @@ def unpack(bits: np.ndarray, offsets: np.ndarray, n: int, tables: tuple[np.ndarr
 def _counts(docs: DataFrame, tokenizer: str, vocabulary: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
-        for batch in slices(batches, "text"):
-            ids = np.concatenate(word_encoder(tokenizer).encode(batch.column("text").to_pylist()))
-            counts += np.bincount(ids, minlength=vocabulary)
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            counts += np.bincount(word_encoder(tokenizer).encode(batch.column("text"))[0], minlength=vocabulary)
             counts[END_ID] += batch.num_rows
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
@@ -184,10 +203,10 @@ BLOCKS = "part int, block int, doc_ids array<long>, n_tokens array<long>, offset
 def _coded(tokenizer: str, lengths: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = canonical_codes(lengths)
-        for block, batch in enumerate(slices(batches, "text")):
-            texts = [np.append(x, np.uint32(END_ID)) for x in word_encoder(tokenizer).encode(batch.column("text").to_pylist())]
-            bits, offsets = pack(np.concatenate(texts), lengths, codes)
-            row = {"part": TaskContext.get().partitionId(), "block": block, "doc_ids": batch.column("doc_id").to_pylist(), "n_tokens": [len(x) for x in texts], "offsets": offsets.tolist(), "bits": bits.tobytes()}
+        for block, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
+            ids, begins = word_encoder(tokenizer).encode(batch.column("text"))
+            bits, offsets = pack(np.insert(ids, begins[1:], END_ID), lengths, codes)
+            row = {"part": TaskContext.get().partitionId(), "block": block, "doc_ids": batch.column("doc_id").to_pylist(), "n_tokens": (np.diff(begins) + 1).tolist(), "offsets": offsets.tolist(), "bits": bits.tobytes()}
             kinds = (pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row.values(), kinds, strict=True)], list(row))
 
