@@ -123,31 +123,29 @@ def track_rejections(
     ``decoded`` holds decoded trips with ``trip_duration`` and a physical row
     identity ``row_id`` (for file scans, the file and the row's index in it).
     Rows that pass every rule are ranked in two skew-safe steps: the survivor
-    of every key is chosen by :func:`dedup_trips` (reduced map-side), and all
-    rows learn whether they are their key's survivor by one left join on the
-    row identity, which is unique and so spreads evenly however many rows
-    share a trip key. Rows failing a rule keep the first rule they failed.
+    of every key is chosen by :func:`dedup_trips` (reduced map-side), and they
+    learn whether they are their key's survivor by one left join on the row
+    identity, which is unique and so spreads evenly however many rows share a
+    trip key. Rows failing a rule keep the first rule they failed and take no part in the join.
     """
     labelled = with_rule_outcome(decoded, measures)
     keep = list(output) if output is not None else [c for c in decoded.columns if c not in row_id]
     candidate = F.col("__outcome") == F.lit("candidate")
-    ranked_cols = [c for c in decoded.columns if c not in row_id]
+    # The duration follows from the pickup, in the key, and the dropoff, first in the order.
+    ranked_cols = [c for c in decoded.columns if c not in row_id and c != "trip_duration"]
     order = survivor_order(ranked_cols, key) + [F.col(c).asc() for c in row_id]
     survivors = dedup_trips(labelled.where(candidate).select(*ranked_cols, *row_id), key, order).select(
         *row_id, F.lit(True).alias("__survivor")
     )
     survived = F.coalesce(F.col("__survivor"), F.lit(False))
-    out = labelled.select(*keep, *row_id, "__outcome", "reject_reasons").join(survivors, list(row_id), "left")
-    return out.select(
-        *keep,
-        F.when(~candidate, F.col("__outcome"))
-        .when(survived, F.lit("clean"))
-        .otherwise(F.lit("duplicate"))
-        .alias("disposition"),
-        F.when(~candidate, F.col("reject_reasons"))
-        .when(survived, F.array().cast("array<string>"))
-        .otherwise(F.array(F.lit("duplicate")))
-        .alias("reject_reasons"),
+    passed = labelled.where(candidate).select(*keep, *[c for c in row_id if c not in keep]).join(survivors, list(row_id), "left")
+    failed = labelled.where(~candidate).select(*keep, F.col("__outcome").alias("disposition"), "reject_reasons")
+    return failed.union(
+        passed.select(
+            *keep,
+            F.when(survived, F.lit("clean")).otherwise(F.lit("duplicate")),
+            F.when(survived, F.array().cast("array<string>")).otherwise(F.array(F.lit("duplicate"))),
+        )
     )
 
 

@@ -22,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import functions as MF
@@ -42,16 +42,16 @@ from ..operators.quality import (
 from ..schemas import ENRICHED_COLUMNS, PERIOD, TRIP_KEY
 from ..settings import DEFAULT_RULES, TripRules
 from ..sinks.parquet import (
-    count_by_period,
     done_periods,
     finish,
     mark_done,
     new_run_id,
-    observed_counts,
-    publish_period,
+    publish_periods,
     stage_partitioned,
 )
 
+#: Periods cleaned by one job of a resumable backfill, unless told otherwise.
+RESUMABLE_GROUP = 3
 _ZONE_COLUMNS = ("Pickup_Zone", "Dropoff_Zone", "trip_type")
 # Columns of a candidate row before zone names are attached, in the published order.
 _CANDIDATE_COLUMNS = [PERIOD] + [c for c in ENRICHED_COLUMNS if c not in _ZONE_COLUMNS] + ["trip_duration"]
@@ -115,7 +115,12 @@ class BackfillReport:
 
 def present_periods(raw: DataFrame) -> list[str]:
     """Distinct periods of the input: one narrow aggregation, a handful of rows back."""
-    return sorted(r[0] for r in raw.select(PERIOD).where(F.col(PERIOD).isNotNull()).distinct().collect())
+    return sorted(rows_per_period(raw))
+
+
+def rows_per_period(raw: DataFrame) -> dict[str, int]:
+    """Rows of every period; reads no other column."""
+    return {r[0]: r[1] for r in raw.where(F.col(PERIOD).isNotNull()).groupBy(PERIOD).count().collect()}
 
 
 def _chunks(items: Sequence[str], size: int | None) -> list[list[str]]:
@@ -144,9 +149,10 @@ def backfill_periods(
     to every period present; requested periods absent from the input are
     reported, not an error, and their earlier output is left untouched.
     ``present`` lists the periods known to have input (for example from a
-    file listing); a period in it with no rows is replaced by nothing. Periods are processed ``periods_per_job`` at a
-    time (all at once by default); each group is one clean and one quarantine
-    write to staging, then its periods are published one by one. With
+    file listing); a period in it with no rows is replaced by nothing. Periods are processed
+    ``periods_per_job`` at a time (by default all at once, or ``RESUMABLE_GROUP``
+    with a ``resume_token``); each group is one clean and one quarantine write to
+    staging, then both outputs of its periods are published together. With
     ``resume_token`` every published period is recorded, and periods already
     recorded under that token are skipped, so a restarted run redoes only
     unfinished periods and replaces any of them whole.
@@ -155,18 +161,13 @@ def backfill_periods(
     fs = FileSystem(spark)
     run_id = new_run_id()
     stamp = run_time(at)
-    # With named periods, presence is learnt from the rows counted during the
-    # write instead of a separate pass over the period column.
-    if present is not None:
-        have: set[str] | None = set(present)
-    elif periods is None:
-        have = set(present_periods(raw))
-    else:
-        have = None
-    wanted = list(periods) if periods is not None else sorted(have or ())
+    # Counting inside the writes would keep their filters from reaching the scan.
+    raw_counts = rows_per_period(raw if periods is None else raw.where(F.col(PERIOD).isin(list(periods))))
+    have = set(raw_counts if present is None else present)
+    wanted = list(periods) if periods is not None else sorted(have)
     report = BackfillReport(run_id=run_id)
-    report.missing = [p for p in wanted if have is not None and p not in have]
-    todo = [p for p in wanted if have is None or p in have]
+    report.missing = [p for p in wanted if p not in have]
+    todo = [p for p in wanted if p in have]
     if resume_token:
         done = done_periods(fs, clean_root, resume_token)
         report.skipped = [p for p in todo if p in done]
@@ -174,30 +175,18 @@ def backfill_periods(
     if not todo:
         return report
     zones_ok = checked_zones(zones, rules)
-    for group in _chunks(todo, periods_per_job):
+    for group in _chunks(todo, periods_per_job or (RESUMABLE_GROUP if resume_token else None)):
         part = raw.where(F.col(PERIOD).isin(group))
-        seen = Observation(f"raw_{run_id}_{group[0]}")
-        counted = part.observe(seen, *count_by_period(group, "n_"))
         clean = clean_rows(part, zones_ok, rules, stamp, checked=True)
-        quarantine = quarantine_rows(counted, zones_ok, rules, checked=True)
+        quarantine = quarantine_rows(part, zones_ok, rules, checked=True)
         # The two writes are independent Spark jobs; submitting them together lets
         # the scheduler fill the cluster with both instead of idling on the tail of one.
         with ThreadPoolExecutor(max_workers=2) as pool:
             clean_job = pool.submit(stage_partitioned, clean, clean_root, group, run_id)
             quarantine_job = pool.submit(stage_partitioned, quarantine, quarantine_root, group, run_id)
             staged_clean, staged_quarantine = clean_job.result(), quarantine_job.result()
-        raw_counts = observed_counts(seen, group)
-        if raw_counts is None:
-            raw_counts = {p: 0 for p in group}
-            for row in part.groupBy(PERIOD).count().collect():
-                raw_counts[row[0]] = int(row[1])
+        publish_periods(fs, [staged_clean, staged_quarantine], group)
         for p in group:
-            if have is None and raw_counts.get(p, 0) == 0:
-                # A named period without input rows: reported, its earlier output left as it is.
-                report.missing.append(p)
-                continue
-            publish_period(fs, staged_clean, p)
-            publish_period(fs, staged_quarantine, p)
             counts = {
                 "n_raw": raw_counts.get(p, 0),
                 "n_clean": staged_clean.counts.get(p, 0),

@@ -8,7 +8,7 @@ from .parquet import (
     mark_done,
     new_run_id,
     period_folder,
-    publish_period,
+    publish_periods,
     stage_partitioned,
     write_periods,
 )
@@ -21,7 +21,7 @@ __all__ = [
     "mark_done",
     "new_run_id",
     "period_folder",
-    "publish_period",
+    "publish_periods",
     "read_jdbc",
     "stage_partitioned",
     "write_jdbc_append",

@@ -3,8 +3,8 @@
 Layout: ``<root>/source_period=P/pickup_date=D/part-*.parquet``.
 
 A write goes to ``<root>/_staging/<run>`` first. Only when Spark has committed
-the whole job is each period's staged folder moved into place; the folder it
-replaces is moved aside to ``<root>/_superseded/<run>`` and kept for rollback
+the whole job are the periods' staged folders moved into place, by moves written
+down beforehand (see :mod:`metermill.publishing`); the folder one replaces is moved aside to ``<root>/_superseded/<run>`` and kept for rollback
 until its owners purge it. Folders whose names start with ``_`` are invisible
 to Spark readers, so a stopped write leaves nothing partial in view, other
 periods are never touched, and a period that produced no rows ends with no
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..fs import FileSystem
+from ..publishing import finish_open_moves, publish
 from ..schemas import PERIOD
 
 STAGING = "_staging"
@@ -107,15 +108,16 @@ def observed_counts(obs: Observation, periods: Iterable[str]) -> dict[str, int]
     return {p: int(got.get(f"n_{p}", 0) or 0) for p in periods}
 
 
-def publish_period(fs: FileSystem, staged: StagedWrite, period: str) -> None:
-    """Move one period's staged folder into place; the folder it replaces is moved aside."""
-    live = period_folder(staged.root, period)
-    new = period_folder(staged.staging, period)
-    if fs.exists(live):
-        aside = period_folder(f"{staged.root.rstrip('/')}/{SUPERSEDED}/{staged.run_id}", period)
-        fs.rename(live, aside)
-    if fs.exists(new):
-        fs.rename(new, live)
+def publish_periods(fs: FileSystem, staged: Sequence[StagedWrite], periods: Sequence[str]) -> None:
+    """Move the staged folders of ``periods`` into place, all together; the folders they replace are moved aside."""
+    for s in staged:
+        finish_open_moves(fs, s.root)
+    moves = [
+        (period_folder(s.root, p), period_folder(s.staging, p), period_folder(f"{s.root.rstrip('/')}/{SUPERSEDED}/{s.run_id}", p))
+        for s in staged
+        for p in periods
+    ]
+    publish(fs, [s.root for s in staged], new_run_id(), moves)
 
 
 def finish(fs: FileSystem, staged: StagedWrite) -> None:
@@ -143,8 +145,7 @@ def write_periods(
     staged = stage_partitioned(
         wanted, root, periods, run_id, max_records_per_file=max_records_per_file, partition_by=partition_by
     )
-    for p in periods:
-        publish_period(fs, staged, p)
+    publish_periods(fs, [staged], periods)
     finish(fs, staged)
     return staged.counts
 

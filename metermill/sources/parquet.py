@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..fs import FileSystem
+from ..publishing import finish_open_moves
 from ..schemas import PERIOD, PERIOD_TRIP_SCHEMA, RAW_TRIP_SCHEMA
 from .landing import month_range, period_paths
 
@@ -97,9 +98,11 @@ def scan_partitioned_parquet(
 
     ``schema`` lists the data and partition columns. With ``period`` only that
     period's folder is read. A filter on ``pickup_date`` prunes folders. A
-    period with no folder reads as zero rows.
+    period with no folder reads as zero rows. Moves that a stopped writer left
+    open are made first.
     """
     fs = FileSystem(spark)
+    finish_open_moves(fs, root)
     path = f"{root.rstrip('/')}/{PERIOD}={period}" if period is not None else root
     if not fs.exists(path):
         return spark.createDataFrame([], schema)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from metermill import jobs
+from metermill.plans import cleaning
+from metermill.sinks.parquet import stage_partitioned
 
 
 def plan_of(df) -> str:
@@ -50,6 +52,20 @@ def test_quarantine_needs_no_shuffle(spark, tables_small):
     assert "Or(LessThanOrEqual(" in plan
 
 
+def test_backfill_pushes_both_filters_into_the_scan(spark, tables_small, tmp_path, monkeypatch):
+    plans = {}
+
+    def stage(df, root, *args):
+        plans[root.rsplit("/", 1)[1]] = plan_of(df)
+        return stage_partitioned(df, root, *args)
+
+    monkeypatch.setattr(cleaning, "stage_partitioned", stage)
+    zones = jobs.read_zones(spark, tables_small)
+    cleaning.backfill_periods(jobs.read_trips(spark, tables_small), zones, f"{tmp_path}/clean", f"{tmp_path}/quarantine", ["2024-02"])
+    assert "GreaterThan(fare_amount," in plans["clean"]
+    assert "LessThanOrEqual(fare_amount," in plans["quarantine"].split("PushedFilters")[1]
+
+
 def test_audit_counts_aggregate_with_map_side_combine(spark, tables_small):
     plan = plan_of(jobs.audit_counts(spark, tables_small))
     assert "SortAggregate" not in plan
