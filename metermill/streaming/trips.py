@@ -30,6 +30,7 @@ from ..operators.enrich import decode_times
 from ..operators.audit import audit_counts
 from ..plans.cleaning import backfill_periods
 from ..schemas import PERIOD, RAW_TRIP_SCHEMA
+from ..settings import DEFAULT_RULES, TripRules
 from ..sinks.parquet import write_periods
 from ..sources.parquet import period_from_file, scan_typed_parquet
 
@@ -103,11 +104,12 @@ def stream_clean_trips(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    rules: TripRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Start the streaming cleaning job; outputs equal a batch backfill of the files seen so far."""
 
     def rebuild(_spark: SparkSession, raw: DataFrame, periods: list[str]) -> None:
-        backfill_periods(raw, zones, clean_root, quarantine_root, periods=periods, present=periods)
+        backfill_periods(raw, zones, clean_root, quarantine_root, periods=periods, present=periods, rules=rules)
 
     handler = PeriodRepublisher(f"{checkpoint.rstrip('/')}/_files", rebuild)
     writer = raw_file_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handler)
@@ -123,6 +125,7 @@ def stream_period_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    rules: TripRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep raw, clean and quarantined row counts per period up to date as files arrive.
 
@@ -131,7 +134,7 @@ def stream_period_counts(
     """
 
     def rebuild(_spark: SparkSession, raw: DataFrame, periods: list[str]) -> None:
-        counts = audit_counts(with_trip_duration(decode_times(raw)))
+        counts = audit_counts(with_trip_duration(decode_times(raw, rules)), rules.measures)
         write_periods(counts, counts_root, periods, partition_by=(PERIOD,))
 
     handler = PeriodRepublisher(f"{checkpoint.rstrip('/')}/_files", rebuild)
