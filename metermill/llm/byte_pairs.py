@@ -51,7 +51,7 @@ class BytePairCodec:
     def _of_piece(self, piece: str) -> tuple[int, ...]:
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        ids = tuple(self._encoding.encode_ordinary(piece))
+        ids = tuple(self._encoding._encode_single_piece(piece))
         if len(piece) < 64:
             self._known[piece] = ids
         return ids
@@ -62,6 +62,9 @@ class BytePairCodec:
         return found, [known.get(x) or self._of_piece(x) for x in found]
 
     def encode(self, text: str) -> list[int]:
+        if len(text) <= CHUNK_CHARS:
+            return self._encoding.encode_ordinary(text)
+        # The library's own splitting runs out of stack on a very long run of white space.
         return [i for ids in self.pieces(text)[1] for i in ids]
 
     def decode(self, ids: list[int]) -> bytes:

@@ -38,3 +38,9 @@ def test_equals_whole_texts(spark):
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string, ids int")
     assert byte_pairs.encoding_digests(df, RANKS).collect() == []
+
+
+def test_very_long_white_space():
+    for text in (" " * 2_000_000, "\n " * 20_000 + "x"):
+        ids = byte_pairs.codec(RANKS).encode(text)
+        assert byte_pairs.codec(RANKS).decode(ids) == text.encode()
