@@ -1,8 +1,8 @@
 """Token-id files in canonical Huffman code.
 
-1. Ids are counted over all texts; from the counts follows one length-limited
-   code, stored as the length of each id's code.
-2. Texts are put in ascending order of doc_id and written as blocks. A block
+1. Texts are encoded once, and their ids stored in the shared folder. Their
+   counts give one length-limited code, kept as the length of each id's code.
+2. The ids are put in ascending order of doc_id and written as blocks. A block
    holds whole texts and is decoded on its own. Every ``STRIDE`` ids it notes the
    bit at which the next one begins, so all stretches are decoded side by side.
 
@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import run_folder
+from .shared import store
 from .words import slices, text_bytes
 
 MAX_BITS = 20
 STRIDE = 128
-#: Text in one block; a longer text has a block of its own.
-BLOCK_BYTES = 1 << 22
+#: Text encoded at once, and ids in one block (in bytes); a longer text has a block of its own.
+ENCODED_BYTES, BLOCK_BYTES = 1 << 22, 1 << 21
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 #: Words and parts of words that a task remembers with their ids; beyond it the memory starts anew.
@@ -182,17 +183,36 @@ def unpack(bits: np.ndarray, offsets: np.ndarray, n: int, tables: tuple[np.ndarr
     return ids.ravel()[:n]
 
 
-def _counts(docs: DataFrame, tokenizer: str, vocabulary: int) -> np.ndarray:
+def _id_kind(vocabulary: int) -> type:
+    return np.uint16 if vocabulary <= 1 << 16 else np.uint32
+
+
+def _ids(tokenizer: str) -> Callable:
+    """doc_id and packed ids of every text, the end included."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = _id_kind(word_encoder(tokenizer).vocabulary)
+        for batch in slices(batches, "text", ENCODED_BYTES):
+            ids, begins = word_encoder(tokenizer).encode(batch.column("text"))
+            data = np.insert(ids.astype(kind), begins[1:], END_ID)
+            ends = (begins + np.arange(len(begins))) * data.itemsize
+            packed = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed.cast(pa.binary())], ["doc_id", "ids"])
+
+    return run
+
+
+def _counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
-        for batch in slices(batches, "text", BLOCK_BYTES):
-            counts += np.bincount(word_encoder(tokenizer).encode(batch.column("text"))[0], minlength=vocabulary)
-            counts[END_ID] += batch.num_rows
+        for batch in batches:
+            for ids in batch.column("ids"):
+                counts += np.bincount(np.frombuffer(ids.as_buffer(), _id_kind(vocabulary)), minlength=vocabulary)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
     out = np.zeros(vocabulary, np.int64)
-    for i, n in docs.select("text").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
+    for i, n in encoded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
         out[i] = n
     return out
 
@@ -200,13 +220,14 @@ def _counts(docs: DataFrame, tokenizer: str, vocabulary: int) -> np.ndarray:
 BLOCKS = "part int, block int, doc_ids array<long>, n_tokens array<long>, offsets array<long>, bits binary"
 
 
-def _coded(tokenizer: str, lengths: np.ndarray) -> Callable:
+def _coded(lengths: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = canonical_codes(lengths)
-        for block, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
-            ids, begins = word_encoder(tokenizer).encode(batch.column("text"))
-            bits, offsets = pack(np.insert(ids, begins[1:], END_ID), lengths, codes)
-            row = {"part": TaskContext.get().partitionId(), "block": block, "doc_ids": batch.column("doc_id").to_pylist(), "n_tokens": (np.diff(begins) + 1).tolist(), "offsets": offsets.tolist(), "bits": bits.tobytes()}
+        codes, kind = canonical_codes(lengths), _id_kind(len(lengths))
+        for block, batch in enumerate(slices(batches, "ids", BLOCK_BYTES)):
+            packed = batch.column("ids").to_pylist()
+            bits, offsets = pack(np.frombuffer(b"".join(packed), kind), lengths, codes)
+            n_tokens = [len(x) // kind().itemsize for x in packed]
+            row = {"part": TaskContext.get().partitionId(), "block": block, "doc_ids": batch.column("doc_id").to_pylist(), "n_tokens": n_tokens, "offsets": offsets.tolist(), "bits": bits.tobytes()}
             kinds = (pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row.values(), kinds, strict=True)], list(row))
 
@@ -221,10 +242,11 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str) -> None:
     an id follow each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lengths = code_lengths(_counts(docs, tokenizer, word_encoder(tokenizer).vocabulary))
+    encoded = store(docs.mapInArrow(_ids(tokenizer), "doc_id long, ids binary"), "token-ids", compression="zstd")
+    lengths = code_lengths(_counts(encoded, word_encoder(tokenizer).vocabulary))
     docs.sparkSession.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").write.parquet(f"{path}/code")
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_coded(tokenizer, lengths), BLOCKS).write.parquet(f"{path}/blocks")
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(_coded(lengths), BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
