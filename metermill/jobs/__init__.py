@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as MF
 from .. import operators as ops
+from ..operators.joins import materialize
 from ..plans import cleaning
 from ..schemas import (
     PERIOD,
@@ -289,6 +290,18 @@ def monthly_revenue_by_payment_type(spark: SparkSession, tables_dir: str) -> Dat
     return ops.monthly_revenue_by_payment_type(clean_trip_rows(spark, tables_dir))
 
 
+def route_outlier_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips out of line with others on their route; the clean rows are stored once, as they are read twice."""
+    columns = [PERIOD, "tpep_pickup_datetime", "PULocationID", "DOLocationID", *ops.OUTLIER_MEASURES]
+    return ops.route_outlier_trips(materialize(clean_trip_rows(spark, tables_dir).select(*columns)))
+
+
+def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly pickups per zone in December 2024, forecast from the eleven months before."""
+    clean = materialize(clean_trip_rows(spark, tables_dir).select("PULocationID", "tpep_pickup_datetime"))
+    return ops.forecast_zone_demand(clean, "2024-01-01", "2024-12-01", "2025-01-01")
+
+
 def profile_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A profile of every column of each monthly delivery, before cleaning."""
     return ops.profile_raw_trips(read_trips(spark, tables_dir))

@@ -321,3 +321,23 @@ HOURLY_ZONE_DEMAND_SQL = f"""WITH {_CLEAN_NO_STAMP}
 SELECT source_period, PULocationID, hour(tpep_pickup_datetime) AS pickup_hour, count(*) AS n_trips,
   sum(total_amount) AS total_amount_sum, avg(trip_duration) AS avg_duration
 FROM clean GROUP BY ALL"""
+
+ROUTE_OUTLIERS_SQL = f"""WITH {_CLEAN_NO_STAMP},
+measured AS (
+  SELECT source_period, tpep_pickup_datetime, PULocationID, DOLocationID, unnest([
+    {{'measure': 'trip_distance', 'value': trip_distance::DOUBLE}},
+    {{'measure': 'trip_duration', 'value': trip_duration::DOUBLE}},
+    {{'measure': 'total_amount', 'value': total_amount::DOUBLE}}], recursive := true)
+  FROM clean
+),
+in_order AS (
+  SELECT *, row_number() OVER (PARTITION BY PULocationID, DOLocationID, measure ORDER BY value) AS k,
+    count(*) OVER (PARTITION BY PULocationID, DOLocationID, measure) AS n
+  FROM measured WHERE NOT isnan(value)
+),
+quartiles AS (
+  SELECT *, max(value) FILTER (WHERE k = (n + 3) // 4) OVER route AS q1, max(value) FILTER (WHERE k = (3 * n + 3) // 4) OVER route AS q3
+  FROM in_order WINDOW route AS (PARTITION BY PULocationID, DOLocationID, measure)
+)
+SELECT source_period, tpep_pickup_datetime, PULocationID, DOLocationID, measure, value, q1, q3
+FROM quartiles WHERE value < q1 - 3 * (q3 - q1) OR value > q3 + 3 * (q3 - q1)"""

@@ -7,9 +7,11 @@ from .audit import (
     duplicate_trip_groups,
     measure_rejection_counts,
     out_of_period_trips,
+    reconcile_trips,
     rejection_reason_counts,
     zone_key_check,
 )
+from .demand import forecast_zone_demand
 from .enrich import (
     attach_zones,
     decode_codes,
@@ -44,12 +46,14 @@ from .quality import (
     with_trip_duration,
 )
 from .reports import (
+    OUTLIER_MEASURES,
     approx_daily_distinct_routes,
     approx_zone_speed_quantiles,
     daily_trip_summary,
     hourly_zone_demand,
     monthly_revenue_by_payment_type,
     profile_raw_trips,
+    route_outlier_trips,
     zone_pair_trip_counts,
 )
 
@@ -85,7 +89,11 @@ __all__ = [
     "project_clean",
     "quarantine_invalid",
     "rejection_reason_counts",
+    "OUTLIER_MEASURES",
+    "forecast_zone_demand",
     "hourly_zone_demand",
+    "reconcile_trips",
+    "route_outlier_trips",
     "monthly_revenue_by_payment_type",
     "profile_raw_trips",
     "rule_checks",

@@ -7,10 +7,11 @@ summarised inside each map task and only sketches are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import functions as MF
+from ..schemas import PERIOD
 
 
 def daily_trip_summary(clean: DataFrame) -> DataFrame:
@@ -121,3 +122,41 @@ def profile_raw_trips(trips: DataFrame, period: str = "source_period") -> DataFr
             )
         )
     return trips.groupBy(period).agg(F.array(*measures).alias("__m")).select(period, F.inline("__m"))
+
+
+OUTLIER_MEASURES = ("trip_distance", "trip_duration", "total_amount")
+
+
+def route_outlier_trips(clean: DataFrame, period: str = PERIOD, reach: float = 3.0) -> DataFrame:
+    """Clean trips whose distance, duration or total lies far outside the middle half of their route's.
+
+    A route is a (pickup, dropoff) zone pair, NULL zones being zones of their own.
+    With ``q1`` and ``q3`` the route's values at a quarter and three quarters of
+    their order, a value is out of line when it is over ``reach * (q3 - q1)``
+    below ``q1`` or above ``q3``. NaN values are left out. One row per trip and
+    such measure. The quartiles are made from counts of distinct values, which
+    map tasks combine, so a busy route isn't sorted in one task.
+    """
+    route = ["PULocationID", "DOLocationID"]
+    values = {m: F.when(~F.isnan(m), F.col(m)) for m in OUTLIER_MEASURES}
+    trips = clean.select(period, "tpep_pickup_datetime", *route, *[v.cast("double").alias(m) for m, v in values.items()])
+    quartiles = trips.groupBy(*[F.col(c).alias(f"__{c}") for c in route]).agg(
+        *[
+            F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {m})").alias(f"__{q}_{m}")
+            for m in OUTLIER_MEASURES
+            for q, share in (("q1", 0.25), ("q3", 0.75))
+        ]
+    )
+    same_route = [trips[c].eqNullSafe(quartiles[f"__{c}"]) for c in route]
+    measured = F.array(
+        *[
+            F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"__q1_{m}").alias("q1"), F.col(f"__q3_{m}").alias("q3"))
+            for m in OUTLIER_MEASURES
+        ]
+    )
+
+    def out_of_line(x: Column) -> Column:
+        margin = F.lit(reach) * (x.q3 - x.q1)
+        return (x.value < x.q1 - margin) | (x.value > x.q3 + margin)
+
+    return trips.join(quartiles, same_route).select(period, "tpep_pickup_datetime", *route, F.inline(F.filter(measured, out_of_line)))
