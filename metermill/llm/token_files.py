@@ -35,7 +35,7 @@ STRIDE = 128
 ENCODED_BYTES, BLOCK_BYTES = 1 << 22, 1 << 21
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Words and parts of words that a task remembers with their ids; beyond it the memory starts anew.
+#: Pieces of text that a task remembers with their ids; beyond it the memory starts anew.
 REMEMBERED = 600_000
 
 
@@ -43,19 +43,34 @@ REMEMBERED = 600_000
 _BYTE_SIGNS = {b: chr(256 + k) for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
-def _parts(word: str) -> tuple[str, str]:
-    """Two strings that give the ids of ``word`` one after the other: mostly its lower-case form and a last full stop or comma.
+def _kinds(blanks: bytes, signs: bytes) -> np.ndarray:
+    """For every byte: 1 for a blank, 2 for a sign that ends a word, 0 otherwise."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[list(blanks)], kinds[list(signs)] = 1, 2
+    return kinds
+
+
+#: Not a sign here is "|", which special tokens hold next to letters.
+_KINDS = _kinds(b" \n", b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{}~")
+_LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
-    Only words of Latin-1 characters are taken apart, which the tokenizer lowers one by one.
-    """
-    if max(word, default="") > "\xff" or "|" in word:
-        return word, ""
-    word = word.lower()
-    return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
+
+def _cuts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where to cut texts so that their pieces have the same ids as the whole: around blanks, and between a letter and a sign."""
+    kinds = _KINDS[data]
+    cuts = np.zeros(len(data) + 1, bool)
+    blank = kinds == 1
+    cuts[1:-1] = blank[1:] != blank[:-1]
+    letter = _LETTERS[data]
+    # In UTF-8 the letters from U+00C0 to U+00FF are 0xC3 and another byte; two of that range are signs.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    cuts[1:-1] |= (kinds[1:] == 2) & letter[:-1]
+    cuts[rows] = True
+    return np.flatnonzero(cuts)
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space: each distinct word once, and its ids are put where it stands."""
+    """Encodes texts with a tokenizer that drops white space: each distinct piece once, and its ids are put where it stands."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -63,37 +78,35 @@ class WordEncoder:
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        new = {word: _parts(word) for word in words}
-        parts = {x for pair in new.values() for x in pair}.difference(self._known)
-        other = [part for part in parts if not (part.isalpha() and max(part) <= "\xff")]
-        for part, found in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            self._known[part] = array("I", found.ids).tobytes()
-        tokenize = self._tokenizer.model.tokenize
-        for part in parts.difference(other):
-            # Letters only: one pre-token, so that the model alone decides.
-            found = tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SIGNS))
-            self._known[part] = array("I", [x.id for x in found]).tobytes()
-        for word, (stem, sign) in new.items():
-            self._known[word] = self._known[stem] + self._known[sign]
+    def _learn(self, pieces: set[str]) -> None:
+        known, tokenize, other = self._known, self._tokenizer.model.tokenize, []
+        for piece in pieces:
+            if not piece.isalpha() or not piece.isascii() and max(piece) > "\xff":
+                other.append(piece)
+                continue
+            # Letters only, which the tokenizer lowers one by one: one pre-token, so that the model alone decides.
+            low = piece.lower()
+            if low not in known:
+                found = tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(_BYTE_SIGNS))
+                known[low] = array("I", [x.id for x in found]).tobytes()
+            known[piece] = known[low]
+        for piece, found in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            known[piece] = array("I", found.ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where each text's begin (one more entry than texts)."""
         data, rows = text_bytes(texts)
-        begins = np.zeros(len(data) + 1, bool)
-        begins[1:] = (data == ord(" ")) | (data == ord("\n"))
-        begins[rows] = True
-        begins = np.flatnonzero(begins)
-        if len(begins) < 2:
+        if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)
-        words = pa.Array.from_buffers(pa.large_utf8(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(data)]).dictionary_encode()
-        distinct = [word.rstrip(" \n") for word in words.dictionary.to_pylist()]
+        begins = _cuts(data, rows)
+        pieces = pa.Array.from_buffers(pa.large_utf8(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(data)]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
         if len(self._known) > REMEMBERED:
             self._known.clear()
         self._learn(set(distinct).difference(self._known))
-        found = [self._known[word] for word in distinct]
+        found = [self._known[piece] for piece in distinct]
         sizes = np.array([len(x) for x in found]) // 4
-        which = words.indices.to_numpy()
+        which = pieces.indices.to_numpy()
         ends = np.concatenate(([0], np.cumsum(sizes[which])))
         places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which])
         return np.frombuffer(b"".join(found), np.uint32)[places], ends[np.searchsorted(begins, rows)]
@@ -205,9 +218,9 @@ def _ids(tokenizer: str) -> Callable:
 def _counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                counts += np.bincount(np.frombuffer(ids.as_buffer(), _id_kind(vocabulary)), minlength=vocabulary)
+        for batch in slices(batches, "ids", BLOCK_BYTES):
+            ids = b"".join(batch.column("ids").to_pylist())
+            counts += np.bincount(np.frombuffer(ids, _id_kind(vocabulary)), minlength=vocabulary)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from metermill.llm import token_counts, token_files
@@ -67,3 +68,12 @@ def test_document_spans(spark, tmp_path):
                 begin, document = at + 1, document + 1
     for block in (5, 1 << 18):
         assert set(map(tuple, token_counts.document_spans(spark, str(tmp_path), 7, 2, block).collect())) == want
+
+
+def test_pieces_have_the_ids_of_the_whole():
+    rng = random.Random(5)
+    parts = ["a", "S", "'", "'s", "'RE", "é", "É", "×", "ß", "ª", "Σ", "İ", "́", "̸", "<", "=", "|", "<|endoftext|>", "1", ".", ",", " ", "\n", "\t", " ", "漢", "H", "̱", "ÿ", "Ā"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(20_000)]
+    ids, begins = token_files.word_encoder(TOKENIZER).encode(pa.array(texts))
+    want = Tokenizer.from_file(TOKENIZER).encode_batch_fast(texts, add_special_tokens=False)
+    assert [x.tolist() for x in np.split(ids, begins[1:-1])] == [x.ids for x in want]
