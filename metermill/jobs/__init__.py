@@ -24,6 +24,7 @@ from ..schemas import (
     PERIOD_CLEAN_SCHEMA,
     PERIOD_QUARANTINE_SCHEMA,
     RAW_COLUMNS,
+    TRIP_KEY,
     ZONE_SCHEMA,
 )
 from ..session import run_folder
@@ -207,6 +208,15 @@ def clean_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_rows(read_trips(spark, tables_dir), read_zones(spark, tables_dir))
 
 
+def clean_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period, pickup time, zones and pickup date of every clean trip.
+
+    Each distinct key of valid rows has one clean trip, so no row is ranked and only keys are shuffled.
+    """
+    keys = _decoded_with_duration(spark, tables_dir).where(ops.candidate_condition()).select(*TRIP_KEY).distinct()
+    return keys.withColumn("pickup_date", MF.pickup_date("tpep_pickup_datetime"))
+
+
 def project_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 31 published columns of the 2024-01 clean rows."""
     trips = read_trips(spark, tables_dir).where(F.col(PERIOD) == F.lit("2024-01"))
@@ -298,7 +308,7 @@ def route_outlier_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly pickups per zone in December 2024, forecast from the eleven months before."""
-    clean = materialize(clean_trip_rows(spark, tables_dir).select("PULocationID", "tpep_pickup_datetime"))
+    clean = materialize(clean_trip_keys(spark, tables_dir).select("PULocationID", "tpep_pickup_datetime"))
     return ops.forecast_zone_demand(clean, "2024-01-01", "2024-12-01", "2025-01-01")
 
 
@@ -312,7 +322,7 @@ def approx_zone_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_daily_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.approx_daily_distinct_routes(clean_trip_rows(spark, tables_dir))
+    return ops.approx_daily_distinct_routes(clean_trip_keys(spark, tables_dir))
 
 
 # ---- landing area ---------------------------------------------------------------------
