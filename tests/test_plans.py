@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import re
+import threading
 
 from metermill import jobs
 from metermill.plans import cleaning
 from metermill.sinks.parquet import stage_partitioned
 
 
+#: Both outputs of a backfill are planned at once, and the length setting belongs to their one session.
+_SETTING = threading.Lock()
+
+
 def plan_of(df) -> str:
     spark = df.sparkSession
-    before = spark.conf.get("spark.sql.maxMetadataStringLength")
-    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    try:
-        return df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    with _SETTING:
+        before = spark.conf.get("spark.sql.maxMetadataStringLength")
+        spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+        try:
+            return df._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.set("spark.sql.maxMetadataStringLength", before)
 
 
 def shuffles(plan: str) -> list[str]:
