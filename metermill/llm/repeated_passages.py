@@ -94,11 +94,16 @@ def _dealt(buckets: int):
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """(row, places) of the anchors whose gram occurs at least twice in a bucket."""
+    """(row, places) of the anchors whose gram occurs at two or more places in a bucket; copies of a row are one place."""
     grams, owners, places = (np.frombuffer(b"".join(table.column(k).to_pylist()), kind) for k, kind in (("hashes", np.uint32), ("owners", np.int64), ("places", np.int32)))
     order = np.argsort(grams, kind="stable")
     same = np.diff(grams[order]) == 0
     chosen = order[np.append(same, False) | np.append(False, same)]
+    chosen = chosen[np.lexsort((places[chosen], owners[chosen], grams[chosen]))]
+    differs = lambda *columns: np.any([np.diff(x[chosen]) != 0 for x in columns], axis=0)
+    chosen = chosen[np.append(True, differs(grams, owners, places))[: len(chosen)]]
+    same = ~differs(grams)
+    chosen = chosen[(np.append(same, False) | np.append(False, same))[: len(chosen)]]
     chosen = chosen[np.argsort(owners[chosen], kind="stable")]
     rows, cuts = np.unique(owners[chosen], return_index=True)
     parts = [x.tobytes() for x in np.split(places[chosen], cuts[1:])] if len(rows) else []
@@ -174,16 +179,22 @@ def _sorted_runs(buckets: int):
 
     def flush(suffixes: list[bytes], grams: list[int], entries: np.ndarray) -> Iterator[tuple]:
         rank = np.empty(len(entries), np.int64)
-        rank[np.lexsort((entries["at"], entries["doc"]))] = np.arange(len(entries))
+        rank[np.lexsort((entries["at"], entries["row"], entries["doc"]))] = np.arange(len(entries))
+        docs, rows, places = (entries[name].tolist() for name in ("doc", "row", "at"))
         bucket = [g % buckets for g in grams]
         around = [bytes((least, most)) + left.tobytes() for least, most, left in entries[["least", "most", "left"]]]
         order = sorted(range(len(entries)), key=lambda i: (bucket[i], suffixes[i], around[i], rank[i]))
         known, runs = {}, {}
+        first = 0
         for last, i in zip([None, *order[:-1]], order, strict=True):
-            if last is not None and suffixes[last] == suffixes[i] and around[last] == around[i]:
+            if last is None or suffixes[last] != suffixes[i] or around[last] != around[i]:
+                first = i
+            elif rows[last] == rows[i] and places[last] == places[i]:
+                continue  # the same place in a copy of the row
+            elif docs[first] != docs[i] or rows[last] == rows[i]:
                 known.setdefault(bucket[i], []).append(i)
-            else:
-                runs.setdefault(bucket[i], []).append(i)
+                continue
+            runs.setdefault(bucket[i], []).append(i)
         for key, own in runs.items():
             shared, sizes, tails = front_coded([suffixes[i] for i in own])
             yield key, shared, sizes, zstandard.compress(tails), zstandard.compress(entries[own].tobytes())
@@ -222,14 +233,31 @@ def _sorted_runs(buckets: int):
     return run
 
 
-def _marks(entries: np.ndarray, starts: np.ndarray) -> pa.Table:
-    """(row, marks): packed place and the bits of the starts before it from which a window occurs earlier."""
-    entries, starts = entries[starts != 0], starts[starts != 0]
-    order = np.argsort(entries["row"], kind="stable")
-    rows, cuts = np.unique(entries["row"][order], return_index=True)
-    both = np.stack((entries["at"][order].astype(np.int64), starts[order].view(np.int64)), axis=1)
-    parts = [x.tobytes() for x in np.split(both, cuts[1:])] if len(rows) else []
-    return pa.table({"row": pa.array(rows, pa.int64()), "marks": pa.array(parts, pa.binary())})
+def _marks(rows: np.ndarray, places: np.ndarray, starts: np.ndarray) -> pa.Table:
+    """(row, marks): packed place and the bits of the starts before it from which a window occurs earlier; once for all copies of a row."""
+    rows, places, starts = (x[starts != 0] for x in (rows, places, starts))
+    order = np.lexsort((places, rows))
+    rows, places, starts = (x[order] for x in (rows, places, starts))
+    if len(rows):
+        own = np.flatnonzero(np.append(True, (np.diff(rows) != 0) | (np.diff(places) != 0)))
+        rows, places, starts = rows[own], places[own], np.bitwise_or.reduceat(starts, own)
+    owners, cuts = np.unique(rows, return_index=True)
+    both = np.stack((places.astype(np.int64), starts.view(np.int64)), axis=1)
+    parts = [x.tobytes() for x in np.split(both, cuts[1:])] if len(owners) else []
+    return pa.table({"row": pa.array(owners, pa.int64()), "marks": pa.array(parts, pa.binary())})
+
+
+def _repeats(values: np.ndarray, docs: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which entries, in order of (doc, row, place), have an equal value in a smaller doc or further up in the same row."""
+    order = np.argsort(values, kind="stable")
+    docs, rows, places = docs[order], rows[order], places[order]
+    begins = np.append(True, np.diff(values[order]) != 0)[: len(order)]
+    nth = np.arange(len(order))
+    of_value = np.maximum.accumulate(np.where(begins, nth, 0))
+    of_row = np.maximum.accumulate(np.where(begins | np.append(True, np.diff(rows) != 0)[: len(order)], nth, 0))
+    out = np.empty(len(order), bool)
+    out[order] = (docs != docs[of_value]) | (places != places[of_row])
+    return out
 
 
 def _earlier(table: pa.Table) -> pa.Table:
@@ -242,7 +270,7 @@ def _earlier(table: pa.Table) -> pa.Table:
             inputs.append((shared, sizes, zstandard.decompress(tails)))
         else:
             low, high = entries["least"].astype(np.uint64), entries["most"].astype(np.uint64)
-            settled.append(_marks(entries, (np.uint64(2) << high) - (np.uint64(1) << low)))
+            settled.append((entries["row"], entries["at"], (np.uint64(2) << high) - (np.uint64(1) << low)))
     order = np.array(list(merged(inputs)), np.int64).reshape(-1, 2)
     begins = np.concatenate(([0], np.cumsum([len(x) for x in runs])))
     source, shared = order[:, 0], order[:, 1]
@@ -250,7 +278,8 @@ def _earlier(table: pa.Table) -> pa.Table:
     by_run = np.argsort(source, kind="stable")
     nth[by_run] = np.arange(len(source)) - begins[source[by_run]]
     entries = np.concatenate(runs)[begins[source] + nth]
-    rank = np.lexsort((entries["at"], entries["doc"]))
+    docs, rows, places = (np.ascontiguousarray(entries[name]) for name in ("doc", "row", "at"))
+    rank = np.lexsort((places, rows, docs))
     starts, left = np.zeros(len(entries), np.uint64), np.zeros(len(entries), np.uint64)
     for before in range(STARTS):
         if before:
@@ -258,11 +287,8 @@ def _earlier(table: pa.Table) -> pa.Table:
         equal = np.cumsum(shared < WINDOW - before).astype(np.uint64)
         own = rank[(entries["least"][rank] <= before) & (before <= entries["most"][rank])]
         values = mix(left[own] + mix(equal[own] + np.uint64(0xA0761D6478BD642F)))
-        _, first = np.unique(values, return_index=True)
-        again = np.ones(len(own), bool)
-        again[first] = False
-        starts[own[again]] |= np.uint64(1 << before)
-    return pa.concat_tables([_marks(entries, starts), *settled])
+        starts[own[_repeats(values, docs[own], rows[own], places[own])]] |= np.uint64(1 << before)
+    return _marks(*(np.concatenate(x) for x in zip((rows, places, starts), *settled, strict=True)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,7 +319,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if it lies in a 100-byte string that also starts earlier: in a
     smaller doc_id, or further up in the same text. Strings are judged on the texts
-    as given and never cross them. Returns doc_id, n_bytes, n_removed, n_spans and
+    as given and never cross them. Of rows with the same doc_id, or without one,
+    none is earlier than another. Returns doc_id, n_bytes, n_removed, n_spans and
     kept (bytes). Null texts are empty. Rows without doc_id come before all others.
     Rows that repeat both doc_id and text keep the same.
     """

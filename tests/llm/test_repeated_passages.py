@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 from metermill.llm import repeated_passages as rp
 
 
 def scan(rows):
-    seen, out = set(), {}
-    for doc_id, text in sorted(rows, key=lambda x: x[0]):
-        data = (text or "").encode()
-        gone = [False] * len(data)
-        for s in range(len(data) - 99):
-            if data[s : s + 100] in seen:
-                gone[s : s + 100] = [True] * 100
-            seen.add(data[s : s + 100])
-        spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
-        out[doc_id] = (len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone) if not g))
-    return out
+    """What each row keeps; rows that share a doc_id take nothing from each other."""
+    seen, out = set(), []
+    for _, group in groupby(sorted(rows, key=lambda x: (x[0] is not None, x[0] or 0)), key=lambda x: x[0]):
+        found = set()
+        for doc_id, text in group:
+            data, own = (text or "").encode(), set()
+            gone = [False] * len(data)
+            for s in range(len(data) - 99):
+                if data[s : s + 100] in seen or data[s : s + 100] in own:
+                    gone[s : s + 100] = [True] * 100
+                own.add(data[s : s + 100])
+            found |= own
+            spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
+            out.append((doc_id, len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone) if not g)))
+        seen |= found
+    return sorted(out, key=str)
 
 
 def result(df):
-    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rp.without_repeats(df).collect()}
+    return sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rp.without_repeats(df).collect()), key=str)
 
 
 def test_merge():
@@ -60,8 +66,16 @@ def test_equals_scan(spark, monkeypatch):
     assert result(df) == scan(rows)
 
 
-def test_odd_rows(spark):
-    text = "0123456789" * 30
-    df = spark.createDataFrame([(1, text, 1), (1, text, 1), (None, "y" * 10, 2), (None, None, 3)], "doc_id long, text string, row int")
-    assert len(rp.without_repeats(df).collect()) == 4
+def test_odd_rows(spark, monkeypatch):
+    """Rows that share a doc_id, or have none, keep what they have in common, be their texts equal or not."""
+    rng = random.Random(3)
+    text, shared, other = ("".join(rng.choices("0123456789", k=300)) for _ in range(3))
+    rows = [(1, text), (1, text), (None, other), (None, other), (None, None), (None, "y" * 10)]
+    rows += [(2, shared + "a" * 90), (2, shared + "b" * 90), (2, "c" + shared), (3, text + "d"), (3, text + "d"), (4, shared + other + "e")]
+    rows += [(5, "fg" + text[:120] * 2), (5, "fg" + text[:120] * 2), (6, "0123456789" * 30), (6, "0123456789" * 30), (7, "0123456789" * 20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert result(df) == scan(rows)
+    assert (1, 300, 0, 0, text.encode()) in result(df)
+    monkeypatch.setattr(rp, "RUN_ENTRIES", 5)
+    assert result(df) == scan(rows)
     assert rp.without_repeats(df.where("false")).collect() == []
