@@ -6,9 +6,14 @@ So a pseudonym has the form and length of what it replaces, equal values get
 equal pseudonyms in every document, and different values stay different.
 
 - Payment card numbers (13 to 19 digits, Luhn-valid) stay Luhn-valid.
+- Bank account numbers (IBAN) keep their country and get new check digits.
+- US social security numbers stay in the ranges that are given out.
 - Calendar dates stay dates, within 28 years.
-- IPv4 addresses, international phone numbers (country code kept), hexadecimal
-  keys of 32 to 64 digits, and the local part of e-mail addresses.
+- Phone numbers, with or without country code, which is kept; both ways of
+  writing one get the same new digits. National numbers are found if their
+  groups are set apart; others look like any number.
+- IPv4 addresses, hexadecimal keys of 32 to 64 digits, and the local part of
+  e-mail addresses.
 
 Everything is DataFrame functions; no row leaves its task.
 """
@@ -23,12 +28,45 @@ from pyspark.sql import functions as F
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 HEX_KEY = r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])"
 IPV4 = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-PHONE = r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])"
-DATE = r"(?<![0-9/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
+_GAP = r"(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?"
+#: The usual groups, pairs of digits, or any groups of 8 to 15 digits in all that aren't a decimal number.
+PHONE = (
+    r"\+(?:[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])"
+    r"|[1-9][0-9]{0,2}[ .-]?(?:\(0\) ?)?[0-9]{1,3}(?:[ .-][0-9]{2}){3,4}(?![0-9])"
+    rf"|(?![0-9]+\.[0-9]+(?![0-9]|[ ./-][0-9]))[1-9](?:{_GAP}[0-9]){{6,13}}[0-9](?![0-9]))"
+)
+_ALONE, _ENDS = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])"
+_AREA = "[2-9](?!11)[0-9]{2}"
+#: North American numbers, and those with a leading 0 in pairs or in two or three groups.
+NATIONAL_PHONE = (
+    rf"(?:(?:{_ALONE}1[ .-]?)?\({_AREA}\)[ .-]?{_AREA}[ .-]?[0-9]{{4}}"
+    rf"|{_ALONE}(?:1[ .-])?{_AREA}[ .-]{_AREA}[.-][0-9]{{4}}"
+    rf"|{_ALONE}(?<![0-9] )(?:1 )?{_AREA} {_AREA} [0-9]{{4}}(?! [0-9])"
+    rf"|{_ALONE}0[1-9](?:[ .-][0-9]{{2}}){{4}}"
+    rf"|{_ALONE}(?:0[1-9][0-9]{{1,3}}[ /-]|\(0[1-9][0-9]{{0,3}}\) ?)[0-9]{{3,4}}[ -]?[0-9]{{3,4}}"
+    rf"|{_ALONE}0[1-9](?: [0-9]{{4}} |-[0-9]{{4}}-)[0-9]{{4}}){_ENDS}"
+)
+SOCIAL_SECURITY = rf"{_ALONE}(?!000|666|9)[0-9]{{3}}(?:-(?!00)[0-9]{{2}}-|(?<![0-9] [0-9]{{3}}) (?!00)[0-9]{{2}} )(?!0000)[0-9]{{4}}{_ENDS}"
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = (
+    r"(?<![0-9A-Za-z])(?=[A-Z]{2}[0-9]{2})(?:"
+    + "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[0-9A-Z]){{{size - 4}}}" for size, countries in IBAN_COUNTRIES.items())
+    + ")(?![0-9A-Za-z])"
+)
+DATE = (
+    r"(?<![0-9/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}"
+    r"|(?<![0-9]\.)[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}(?!\.[0-9]))(?![0-9/-])"
+)
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
-ANY = "|".join((EMAIL, HEX_KEY, IPV4, PHONE, DATE, CARD))
+ANY = "|".join((EMAIL, HEX_KEY, IBAN, IPV4, PHONE, DATE, CARD, SOCIAL_SECURITY, NATIONAL_PHONE))
 
 DIGITS, HEX, LETTERS = "0123456789", "0123456789abcdef", "0123456789abcdefghijklmnopqrstuvwxyz"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ROUNDS = 8
 #: Dates are permuted within spans of this many days (28 years), the product of the two factors.
 DATE_SPAN = (21, 487)
@@ -67,17 +105,25 @@ def permuted(value: Column, alphabet: str, key: str) -> Column:
     )
 
 
+def _once(value: Column, then) -> Column:
+    """``then(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _walked(value: Column, step, fits, turns: Column | int) -> Column:
+    """``value`` permuted by ``step`` until it fits, at most ``turns`` times more; different values that fit stay different."""
+    return F.aggregate(F.array_repeat(F.lit(0), turns), step(value), lambda x, _: F.when(fits(x), x).otherwise(step(x)))
+
+
 def _refilled(form: Column, drop: str, chars: Column) -> Column:
     """``form`` with its characters outside the class ``drop`` replaced, in order, by those of ``chars``."""
-    return F.array_join(
-        F.transform(
-            F.split(form, ""),
-            lambda c, i: F.when(c.rlike(drop), c).otherwise(
-                F.substring(chars, F.length(F.regexp_replace(F.substring(form, F.lit(1), i + 1), drop, "")), F.lit(1))
-            ),
+    filled = lambda chars: F.transform(
+        F.split(form, ""),
+        lambda c, i: F.when(c.rlike(drop), c).otherwise(
+            F.substring(chars, F.length(F.regexp_replace(F.substring(form, F.lit(1), i + 1), drop, "")), F.lit(1))
         ),
-        "",
     )
+    return F.array_join(_once(chars, filled), "")
 
 
 def _luhn(digits: Column, doubled: int) -> Column:
@@ -111,9 +157,30 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (-])|^\+", 0)
-    rest = F.substring(value, F.length(country) + 1, F.length(value))
-    return F.concat(country, _refilled(rest, "[^0-9]", permuted(F.regexp_replace(rest, "[^0-9]", ""), DIGITS, key)))
+    kept = F.regexp_extract(value, r"^\+[0-9]{1,3}(?:[ .-]?\(0\)|(?=[ (./-]))|^\+|^1(?=[ (.-])|^\(?0", 0)
+    rest = F.substring(value, F.length(kept) + 1, F.length(value))
+    return F.concat(kept, _refilled(rest, "[^0-9]", permuted(F.regexp_replace(rest, "[^0-9]", ""), DIGITS, key)))
+
+
+def _social_security(value: Column, key: str) -> Column:
+    given_out = lambda x: x.rlike("^(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)[0-9]{4}$")
+    return _refilled(value, "[^0-9]", _walked(F.regexp_replace(value, "[^0-9]", ""), lambda x: permuted(x, DIGITS, key), given_out, 20))
+
+
+def _mod_97(value: Column) -> Column:
+    """The remainder by 97 of a number with letters as 10 to 35."""
+    number = lambda c: F.instr(F.lit(DIGITS + CAPITALS), c) - 1
+    return F.aggregate(F.split(value, ""), F.lit(0), lambda rest, c: ((rest * F.when(number(c) > 9, 100).otherwise(10) + number(c)) % 97).cast("int"))
+
+
+def _iban(value: Column, key: str) -> Column:
+    country, body = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
+    new = body
+    for drop, alphabet in (("[^0-9]", DIGITS), ("[^A-Z]", CAPITALS)):
+        new = _refilled(new, drop, permuted(F.regexp_replace(body, drop, ""), alphabet, key))
+    joined = lambda *parts: _mod_97(F.regexp_replace(F.concat(*parts), " ", ""))
+    checked = _once(new, lambda x: F.concat(country, F.lpad((98 - joined(x, country, F.lit("00"))).cast("string"), 2, "0"), x))
+    return F.when(joined(body, F.substring(value, 1, 4)) == 1, checked).otherwise(value)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -122,12 +189,8 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(new, F.lit("@"), F.substring_index(value, "@", -1))
 
 
-def _date(value: Column, key: str) -> Column:
-    iso = F.substring(value, 5, 1) == "-"
-    day = F.when(iso, F.try_to_date(value, "yyyy-MM-dd")).otherwise(
-        F.coalesce(F.try_to_date(value, "MM/dd/yyyy"), F.try_to_date(value, "dd/MM/yyyy"))
-    )
-    form = F.when(iso, "yyyy-MM-dd").when(F.try_to_date(value, "MM/dd/yyyy").isNotNull(), "MM/dd/yyyy").otherwise("dd/MM/yyyy")
+def _moved_day(day: Column, key: str) -> Column:
+    """A keyed permutation of the days of each span."""
     a, b = DATE_SPAN
     number = F.datediff(day, F.lit("1970-01-01").cast("date"))
     within = F.pmod(number, F.lit(a * b))
@@ -145,9 +208,36 @@ def _date(value: Column, key: str) -> Column:
         turned,
         lambda s: s["a"] * b + s["b"],
     )
-    new = F.date_add(F.lit("1970-01-01").cast("date"), (number - within + moved).cast("int"))
-    styled = F.when(form == "yyyy-MM-dd", F.date_format(new, "yyyy-MM-dd")).when(form == "MM/dd/yyyy", F.date_format(new, "MM/dd/yyyy"))
-    return F.when(day.between("1800-01-01", "2199-12-31"), styled.otherwise(F.date_format(new, "dd/MM/yyyy"))).otherwise(value)
+    return F.date_add(F.lit("1970-01-01").cast("date"), (number - within + moved).cast("int"))
+
+
+def _date(value: Column, key: str) -> Column:
+    """A date in the same form; with dots the day is taken to come first, else the month, unless only the other way gives a date."""
+    parts, dotted = F.split(value, "[/.-]"), value.contains(".")
+    one, two, year = (parts[k] for k in range(3))
+    iso = F.length(one) == 4
+    dated = lambda *x: F.try_to_date(F.concat_ws("-", *(F.lpad(part, 2, "0") if k else part for k, part in enumerate(x))), "yyyy-MM-dd")
+    by_month, by_day = dated(year, one, two), dated(year, two, one)
+    usual = F.when(dotted, by_day).otherwise(by_month)
+    month_first = usual.isNotNull() != dotted
+    day = F.when(iso, dated(one, two, year)).otherwise(F.coalesce(usual, by_month, by_day))
+    short = (F.length(one) == 1) | (F.length(two) == 1)
+
+    def numbers(x: Column) -> tuple[Column, Column]:
+        return F.when(month_first, F.month(x)).otherwise(F.dayofmonth(x)), F.when(month_first, F.dayofmonth(x)).otherwise(F.month(x))
+
+    def fits(x: Column) -> Column:
+        room = [(F.length(part) == 2) | (number < 10) for part, number in zip((one, two), numbers(x), strict=True)]
+        return room[0] & room[1] & (usual.isNotNull() | (F.dayofmonth(x) > 12))
+
+    def styled(x: Column) -> Column:
+        first, second = (F.lpad(number.cast("string"), F.length(part), F.lit("0")) for part, number in zip((one, two), numbers(x), strict=True))
+        mark = F.substring(value, F.length(one) + 1, F.lit(1))
+        return F.when(iso, F.date_format(x, "yyyy-MM-dd")).otherwise(F.concat(first, mark, second, mark, F.date_format(x, "yyyy")))
+
+    turns = F.when(iso, 0).when(short, 150).when(usual.isNull(), 40).otherwise(0)
+    new = _once(_walked(day, lambda x: _moved_day(x, key), fits, turns), styled)
+    return F.when(day.between("1800-01-01", "2199-12-31"), new).otherwise(value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -157,8 +247,11 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), _email(value, key))
         .when(value.startswith("+"), _phone(value, key))
         .when(whole(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _address(value, key))
-        .when(whole(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}"), _date(value, key))
+        .when(whole(DATE), _date(value, key))
         .when(whole("[0-9a-f]{32,64}"), permuted(value, HEX, key))
+        .when(value.rlike("^[A-Z]"), _iban(value, key))
+        .when(whole(SOCIAL_SECURITY), _social_security(value, key))
+        .when(whole(NATIONAL_PHONE), _phone(value, key))
         .otherwise(_card(value, key))
     )
 

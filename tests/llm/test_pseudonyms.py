@@ -49,6 +49,41 @@ def test_formats(spark):
             assert all(int(x) < 256 for x in got[1].split("."))
 
 
+def mod_97(iban):
+    joined = iban.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in joined[4:] + joined[:4])) % 97
+
+
+def test_national_forms(spark):
+    """Phone, social security and account numbers and dates as they are written in different countries."""
+    phones = ["(217) 555-0143", "217-555-0143", "217.555.0143", "1-217-555-0143", "217 555 0143", "+33 6 12 34 56 78", "06 12 34 56 78", "01.23.45.67.89"]
+    phones += ["020 7946 0958", "(030) 1234567", "+49 (0)30 1234567", "+41 44 668 18 00", "+7 (495) 123-45-67", "+91 98765 43210"]
+    social = ["123-45-6789", "123 45 6789"]
+    ibans = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034", "NO9386011117947"]
+    dates = ["31.12.1999", "1.2.1999", "12/5/1999", "1/15/1999", "31-12-1999", "31/12/1999"]
+    values = [*phones, *social, *ibans, *dates]
+    form = lambda x: re.sub("[A-Z]", "A", re.sub("[0-9]", "0", x))
+    new = {}
+    for value, text in zip(values, replaced(spark, [f"It is {v}, or {v}." for v in values]), strict=True):
+        got = re.fullmatch(r"It is (.*), or \1\.", text)
+        assert got and got[1] != value and form(got[1]) == form(value), (value, text)
+        new[value] = got[1]
+    digits = lambda x: re.sub("[^0-9]", "", x)
+    assert new["+33 6 12 34 56 78"][:4] == "+33 " and digits(new["+33 6 12 34 56 78"])[2:] == digits(new["06 12 34 56 78"])[1:]
+    assert digits(new["(217) 555-0143"]) == digits(new["217.555.0143"]) == digits(new["1-217-555-0143"])[1:]
+    assert all(mod_97(new[x]) == 1 and new[x][:2] == x[:2] for x in ibans)
+    assert new[ibans[0]] == new[ibans[1]].replace(" ", "")
+    assert all(new[x][0] != "9" for x in social)
+    for x in dates:
+        one, two, year = map(int, re.split("[/.-]", new[x]))
+        assert dt.date(year, *((one, two) if x in ("12/5/1999", "1/15/1999") else (two, one)))
+
+
+def test_invalid_numbers_stay(spark):
+    texts = ["000-12-3456 666-12-3456 123-00-4567", "DE88370400440532013000", "32.13.1999 1.2.3.1999", "117-555-0143", "+12.345678", "0.217 555", "10 217 555 0143 12"]
+    assert replaced(spark, texts) == texts
+
+
 def test_other_text_stays(spark):
     texts = [None, "", "no values", "4111111111111112 1.2.3 999.1.1.1 2023-02-30 12345", "a@b", "9" * 70, "x" * 300_000, "1" * 300_000]
     assert replaced(spark, texts) == texts
