@@ -7,6 +7,8 @@
    text its copy should lie.
 3. Smith-Waterman alignment of the item with that stretch of the text, word by
    word, scores the copy: 1 for a verbatim one, less with every edit.
+4. An excerpt counts too, however small a part of the item it is, if 13 words in a
+   row match, or more of them with edits between. Every such run holds a seed.
 
 Test items are handled in blocks of bounded size that each task holds in full;
 each further block costs one more pass over the texts, and no text is shuffled.
@@ -30,6 +32,8 @@ SEED_WORDS = 3
 RARE = 1e-8
 MISMATCH, GAP = 0.5, 0.5
 MIN_SCORE = 0.5
+#: An excerpt has this many matching words, and ``EDIT`` more for each mismatch and gap; so at least four in five words match.
+EXCERPT_WORDS, EDIT = 13, 4
 ITEMS_PER_BLOCK = 20_000
 
 
@@ -86,23 +90,27 @@ def _prepared(docs: DataFrame, items: list) -> TestItems:
         own = slice(offsets[k], offsets[k + 1])
         if offsets[k] < offsets[k + 1]:
             rare[own] |= chance[own] <= np.median(chance[own])
+        within = EXCERPT_WORDS - SEED_WORDS + 1
+        if offsets[k + 1] - offsets[k] >= within:  # the rarest triple of every possible excerpt
+            least = np.lib.stride_tricks.sliding_window_view(chance[own], within).argmin(axis=1)
+            rare[offsets[k] + np.arange(len(least)) + least] = True
     order = np.flatnonzero(rare)[np.argsort(seeds[rare], kind="stable")]
     weights = -rarity[: len(words)] + 1e-9
     weights *= np.repeat(np.diff(rows) / np.add.reduceat(weights, rows[:-1]), np.diff(rows))
     return TestItems(ids, words, weights, rows, seeds[order], item[order], place[order])
 
 
-def _aligned(item: np.ndarray, weights: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _aligned(item: np.ndarray, weights: np.ndarray, stretches: np.ndarray, mismatch: float = MISMATCH, gap: float = GAP) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment score of ``item`` with each row of ``stretches``, and the column where it ends.
 
-    A match gains the word's weight (1 on average); a mismatch and a gap cost ``MISMATCH`` and ``GAP``.
+    A match gains the word's weight (1 on average); a mismatch and a gap cost ``mismatch`` and ``gap``.
     """
-    slope = GAP * np.arange(stretches.shape[1] + 1)
+    slope = gap * np.arange(stretches.shape[1] + 1)
     last = np.zeros((len(stretches), stretches.shape[1] + 1))
     best, end = np.zeros(len(stretches)), np.zeros(len(stretches), np.int64)
     for word, weight in zip(item, weights, strict=True):
-        now = np.maximum(last - GAP, 0)
-        np.maximum(now[:, 1:], last[:, :-1] + np.where(stretches == word, weight, -MISMATCH), out=now[:, 1:])
+        now = np.maximum(last - gap, 0)
+        np.maximum(now[:, 1:], last[:, :-1] + np.where(stretches == word, weight, -mismatch), out=now[:, 1:])
         last = np.maximum.accumulate(now + slope, axis=1) - slope
         top = last.argmax(axis=1)
         score = last[np.arange(len(last)), top]
@@ -111,6 +119,16 @@ def _aligned(item: np.ndarray, weights: np.ndarray, stretches: np.ndarray) -> tu
     return best, end
 
 
+def _excerpts(item: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of ``stretches`` hold an excerpt of ``item``, and the column where each ends."""
+    # Of some 13 words in a row at least 9 are the item's, or four in five can't match.
+    known = np.cumsum(np.pad(np.isin(stretches, item), ((0, 0), (1, 0))), axis=1)
+    rows = np.flatnonzero((known[:, EXCERPT_WORDS:] - known[:, :-EXCERPT_WORDS] >= 9).any(axis=1))
+    matches, ends = _aligned(item, np.ones(len(item)), stretches[rows], EDIT, EDIT)
+    found = matches >= EXCERPT_WORDS
+    return rows[found], ends[found]
+
+
 def _copies(column: pa.Array, items: TestItems, min_score: float) -> list[tuple[int, int, float, int]]:
     """(row, item, score, word where the copy ends) of the best copy of each item in each text."""
     words, rows = _hashed(column)
@@ -135,8 +153,14 @@ def _copies(column: pa.Array, items: TestItems, min_score: float) -> list[tuple[
         inside = (at >= rows[row][:, None]) & (at < rows[row + 1][:, None])
         stretches = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
         scores, ends = _aligned(own, items.weights[items.rows[k] : items.rows[k + 1]], stretches)
-        for r, score, end in zip(row.tolist(), (scores / size).tolist(), (begin + ends - rows[row]).tolist(), strict=True):
-            if score >= min_score and score > found.get((r, k), (0, 0))[0]:
+        scores /= size
+        copied = scores >= min_score
+        if size >= EXCERPT_WORDS and not copied.all():
+            rest = np.flatnonzero(~copied)
+            parts, part_ends = _excerpts(own, stretches[rest])
+            copied[rest[parts]], ends[rest[parts]] = True, part_ends
+        for r, score, end in zip(row[copied].tolist(), scores[copied].tolist(), (begin + ends - rows[row])[copied].tolist(), strict=True):
+            if score > found.get((r, k), (0, 0))[0]:
                 found[r, k] = (score, end)
     return [(r, k, score, end) for (r, k), (score, end) in sorted(found.items())]
 
@@ -153,8 +177,8 @@ def _blocks(docs: DataFrame, items: DataFrame) -> Iterator[TestItems]:
 def copied_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """One row for each text of ``docs`` (doc_id, text) and test item of ``items`` (item_id, text) that it holds a copy of.
 
-    Columns: doc_id, item_id, score (``min_score`` to 1) and last_word, the index
-    of the word where the copy ends. Null, empty and blank texts hold none and have
+    Columns: doc_id, item_id, score (``min_score`` to 1, less for an excerpt) and
+    last_word, the index of the word where the copy ends. Null, empty and blank texts hold none and have
     none; a null item_id is reported as -1. Rows that repeat are reported each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

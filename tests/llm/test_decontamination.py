@@ -56,6 +56,22 @@ def test_finds_edited_copies(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept) == [*range(45, 120), 500, 501, 502]
 
 
+def test_finds_excerpts(spark):
+    """Parts of a long item in made-up texts, 13 common words among them, are found; 12 words aren't."""
+    rng = random.Random(5)
+    common = [rng.choice(["the", "of", "and", "to", "in", "is", "it"]) for _ in range(40)]
+    item = [f"i{k}" for k in range(160)] + common
+    edited = [w for k, w in enumerate(item[20:110]) if k % 10]
+    parts = [item[50:140], item[7:20], item[7:19], item[170:183], edited, item[:6] + ["x"] + item[7:13]]
+    other = lambda: [rng.choice(["the", "of", "and", "o1", "o2", "o3"]) for _ in range(300)]
+    docs = [(k, " ".join([*other(), "start", *part, "end", *other()])) for k, part in enumerate(parts)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.last_word for r in decontamination.copied_items(df, tests).collect()}
+    assert found == {k: 300 + len(parts[k]) for k in (0, 1, 3, 4)}
+    assert sorted(r.doc_id for r in decontamination.without_copies(df, tests).collect()) == [2, 5]
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([(1, "a b c d", 2)], "doc_id long, text string, item_id int")
     items = df.select(df.item_id, df.text)
