@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.joins import join_checked
 from .shared import components, in_blocks, store
@@ -183,6 +184,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     repeat a doc_id with the same text get the same result. A row without doc_id
     is kept, with a null component, and links nothing.
     """
+    return _grouped(docs, shingle_words, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The groups with each row's ``node`` and the ``root`` of its group; texts that share a doc_id may be in different ones."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = store(
         docs.mapInArrow(_signed(shingle_words), "doc_id long, node long, n_shingles long, bands array<long>, signature binary"),
@@ -218,12 +224,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     roots = components(links.distinct())
     classes = nodes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = classes.join(classes.groupBy("root").agg(F.min("first_id").alias("lowest")), "root").select("node", "lowest")
+    lowest = classes.join(classes.groupBy("root").agg(F.min("first_id").alias("lowest")), "root").select("node", "lowest", "root")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
     return (
         signed.select("doc_id", "n_shingles", "node")
         .join(lowest, "node", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
+        .select("doc_id", "n_shingles", component.alias("component_id"), "node", "root")
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
@@ -233,7 +239,32 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=4)
 
 
+def _with_node(schema: T.StructType, size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_set_ids(*_sets(batch, size)))], schema.names)
+
+    return run
+
+
 def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, all columns, without those whose group has a document with a smaller doc_id."""
-    dropped = near_duplicate_groups(docs, shingle_words, percent).where("NOT kept").select("doc_id")
-    return join_checked(docs, dropped, ["doc_id"], "left_anti", MAX_BROADCAST_IDS)[0].select(docs.columns)
+    """One row of ``docs``, with all columns, for each group: that with the smallest doc_id.
+
+    If texts of a group share this doc_id, one of them stays. Rows without doc_id
+    or without words are in no group and all stay.
+    """
+    groups = store(_grouped(docs, shingle_words, percent), "groups")
+    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    dropped = groups.where("NOT kept").select("doc_id")
+    if repeated.isEmpty():
+        return join_checked(docs, dropped, ["doc_id"], "left_anti", MAX_BROADCAST_IDS)[0].select(docs.columns)
+    # A doc_id of several rows doesn't tell which of them to keep; their sets do.
+    repeated = store(repeated, "repeated-ids")
+    once, _ = join_checked(docs, dropped.union(repeated).distinct(), ["doc_id"], "left_anti", MAX_BROADCAST_IDS)
+    several, _ = join_checked(docs, repeated, ["doc_id"], "left_semi", MAX_BROADCAST_IDS)
+    schema = T.StructType([*docs.schema.fields, T.StructField("_node", T.LongType())])
+    several = several.select(docs.columns).mapInArrow(_with_node(schema, shingle_words), schema)
+    chosen = groups.where("kept AND n_shingles > 0").groupBy("root", "doc_id").agg(F.min("node").alias("_node")).select("doc_id", "_node")
+    row = F.min_by(F.struct(*docs.columns), F.xxhash64(F.coalesce("text", F.lit("")))).alias("_row")
+    first = several.where("_node <> 0").join(chosen, ["doc_id", "_node"], "left_semi").groupBy("doc_id", "_node").agg(row).select("_row.*")
+    return once.select(docs.columns).union(several.where("_node = 0").select(docs.columns)).union(first)

@@ -63,6 +63,19 @@ def test_odd_rows(spark):
     assert near_duplicates.near_duplicate_groups(df.where("false")).count() == 0
 
 
+def test_one_row_of_each_group(spark):
+    """Also where rows repeat a doc_id, with the same text or with others."""
+    texts = {k: " ".join(f"{k}{i}" for i in range(20)) for k in "abcde"}
+    rows = [(1, texts["a"], 1), (1, texts["a"], 1), (2, texts["b"], 2), (3, texts["b"], 3), (3, texts["c"], 4), (4, texts["d"], 5), (4, texts["d"].upper(), 5)]
+    rows += [(5, texts["e"], 6), (6, texts["e"], 7), (7, None, 8), (7, "", 9), (None, texts["a"], 10), (None, texts["a"], 11)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, node int").repartition(3)
+    kept = near_duplicates.one_of_each_group(df)
+    assert kept.columns == df.columns
+    assert sorted(r.node for r in kept.collect()) == [1, 2, 4, 5, 6, 8, 9, 10, 11]
+    plain = near_duplicates.one_of_each_group(df.where("node IN (2, 3, 6, 7)")).collect()
+    assert sorted(r.node for r in plain) == [2, 6]
+
+
 def test_table_equals_all_pairs(spark, tables_small):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables_small}/documents.parquet").collect()]
     assert found(near_duplicates.near_duplicate_report(spark, tables_small)) == brute_force(rows, 4, 80)
