@@ -24,7 +24,8 @@ MAX_SYMBOL_PERCENT = 30
 #: A host is dropped if the shrunk share of its documents that break one rule is above this.
 MAX_HOST_RATE = 0.5
 #: Low bits of a number that hold a word's place; texts with more words compare pairs of hash and place instead.
-PLACE_BITS = 21
+#: With 51 bits left for the hash, the chance that a text of 8,000 words has two different triples that seem equal is 1.5e-8.
+PLACE_BITS = 13
 #: Rows of a host are joined with its verdict in this many parts, so that a host with much of the corpus is no hot key.
 PARTS = 32
 RULES = ("few_words", "repeats", "symbols")

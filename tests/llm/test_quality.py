@@ -33,6 +33,12 @@ def test_measures(spark, monkeypatch, bits):
     assert got == {i: plain(t) for i, t in enumerate(texts)}
 
 
+def test_similar_hashes(spark):
+    """The first and last three words have hashes that agree in their upper 43 bits."""
+    df = spark.createDataFrame([(1, "w1211039 b c x w7499980 b c", "s")], "doc_id long, text string, source string")
+    assert quality.measured(df).first().n_repeat_words == 0
+
+
 def test_host_verdicts(spark):
     """A good text goes only if its host has many bad ones; a host with one bad text is judged mildly."""
     good, bad = " ".join(f"w{i}" for i in range(60)), "too short"
