@@ -9,39 +9,75 @@ so a document may span any number of blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 18
+#: Bytes of a file that are one row of work.
+RANGE_BYTES = 1 << 26
+
+
+def _opened(path: str) -> pa.NativeFile:
+    """A file of shared storage, for reading at any place."""
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem().open_input_file("/" + path[5:].lstrip("/"))
+    filesystem, target = pafs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    return filesystem.open_input_file(target)
+
+
+def _in_reach(path: str) -> bool:
+    try:
+        _opened(path).close()
+    except (OSError, ValueError, NotImplementedError):
+        return False
+    return True
 
 
 def document_spans(spark: SparkSession, path: str, end_id: int, id_bytes: int = 2, block_ids: int = BLOCK_IDS) -> DataFrame:
     """One row per document of every file in ``path``: file, document (from 0), start (in ids), n_tokens without the end, ended.
 
     Ids are little-endian. ``ended`` is false for ids after a file's last end; an
-    empty file has no documents; bytes after the last whole id are ignored. A file
-    is read in one piece and may hold up to 2 GB, Spark's limit for a binary value.
+    empty file has no documents; bytes after the last whole id are ignored. Tasks
+    read ranges of the files, of any size; only on storage that ``pyarrow.fs`` can't
+    open is a file read in one piece, up to Spark's limit of 2 GB.
     """
 
+    blocks_each = max(1, RANGE_BYTES // (block_ids * id_bytes))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
-                ids = np.frombuffer(content.as_buffer(), f"<u{id_bytes}", len(content.as_buffer()) // id_bytes)
-                for block, begin in enumerate(range(0, len(ids), block_ids)):
-                    part = ids[begin : begin + block_ids]
-                    ends = np.flatnonzero(part == end_id) + begin
-                    left = begin + block_ids >= len(ids) and ids[-1] != end_id
-                    ends = np.append(ends, len(ids)) if left else ends
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([file]), pa.array([block], pa.int32()), pa.array([ends.astype(np.int64)]), pa.array([not left])],
-                        ["file", "block", "ends", "ended"],
-                    )
-
-    files = spark.read.format("binaryFile").load(path).select(F.substring_index("path", "/", -1).alias("path"), "content")
-    blocks = files.mapInArrow(search, "file string, block int, ends array<long>, ended boolean")
+            for path, length, first, last, content in zip(*(batch.column(k).to_pylist() for k in range(4)), batch.column(4), strict=True):
+                total = length // id_bytes
+                with pa.BufferReader(content.as_buffer()) if content.is_valid else _opened(path) as source:
+                    for block in range(first, last):
+                        begin = block * block_ids
+                        source.seek(begin * id_bytes)
+                        part = np.frombuffer(source.read(min(block_ids, total - begin) * id_bytes), f"<u{id_bytes}")
+                        ends = np.flatnonzero(part == end_id) + begin
+                        left = begin + block_ids >= total and part[-1] != end_id
+                        ends = np.append(ends, total) if left else ends
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([path.rsplit("/", 1)[-1]]), pa.array([block], pa.int32()), pa.array([ends.astype(np.int64)]), pa.array([not left])],
+                            ["file", "block", "ends", "ended"],
+                        )
+
+    files = spark.read.format("binaryFile").load(path)
+    n_blocks = F.ceil(F.floor(F.col("length") / id_bytes) / block_ids).cast("int")
+    known = files.agg(F.min("path"), F.sum("length")).first()
+    if known[0] is None or _in_reach(known[0]):
+        tasks = max(2 * spark.sparkContext.defaultParallelism, (known[1] or 0) // RANGE_BYTES)
+        begins = F.explode(F.sequence(F.lit(0), n_blocks - 1, F.lit(blocks_each))).alias("first")
+        ranges = files.select("path", "length").where(n_blocks > 0).select("path", "length", begins)
+        ranges = ranges.select("path", "length", "first", F.least(F.col("first") + blocks_each, n_blocks).alias("last"), F.lit(None).cast("binary").alias("content"))
+        ranges = ranges.repartition(tasks, "path", "first")
+    else:
+        ranges = files.select("path", "length", F.lit(0).alias("first"), n_blocks.alias("last"), "content")
+    blocks = ranges.mapInArrow(search, "file string, block int, ends array<long>, ended boolean")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = blocks.withColumns(
         {

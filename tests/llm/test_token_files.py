@@ -70,6 +70,18 @@ def test_document_spans(spark, tmp_path):
         assert set(map(tuple, token_counts.document_spans(spark, str(tmp_path), 7, 2, block).collect())) == want
 
 
+def test_spans_of_a_large_file(spark, tmp_path):
+    """A made-up file of 2.2 GB, nearly all of it a hole that takes no disk."""
+    n = 1_100_000_000
+    with open(tmp_path / "large file.bin", "wb") as out:
+        for at in (5, n - 3):
+            out.seek(2 * at)
+            out.write(np.array([7], "<u2").tobytes())
+        out.truncate(2 * n)
+    got = {tuple(r)[1:] for r in token_counts.document_spans(spark, str(tmp_path), 7, 2, 1 << 22).collect()}
+    assert got == {(0, 0, 5, True), (1, 6, n - 9, True), (2, n - 2, 2, False)}
+
+
 def test_pieces_have_the_ids_of_the_whole():
     rng = random.Random(5)
     parts = ["a", "S", "'", "'s", "'RE", "é", "É", "×", "ß", "ª", "Σ", "İ", "́", "̸", "<", "=", "|", "<|endoftext|>", "1", ".", ",", " ", "\n", "\t", " ", "漢", "H", "̱", "ÿ", "Ā"]
