@@ -39,6 +39,16 @@ class FileSystem:
         if not fs.rename(self._path(src), target):
             raise OSError(f"could not move {src} to {dst}")
 
+    def try_rename(self, src: str, dst: str) -> bool:
+        """Move ``src`` to ``dst``; False if someone else moved it first."""
+        try:
+            self.rename(src, dst)
+        except Exception:
+            if self.exists(src):
+                raise
+            return False
+        return True
+
     def list_names(self, path: str, dirs_only: bool = False) -> list[str]:
         """Names of the entries directly under ``path``; empty if it does not exist."""
         fs = self._fs(path)
@@ -61,6 +71,23 @@ class FileSystem:
         finally:
             stream.close()
 
+    def create_text(self, path: str, text: str) -> bool:
+        """Create a small file; False if it is there already."""
+        fs = self._fs(path)
+        if fs.exists(self._path(path)):
+            return False
+        try:
+            stream = fs.create(self._path(path), False)
+        except Exception:
+            if fs.exists(self._path(path)):
+                return False
+            raise
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+        return True
+
     def read_text(self, path: str) -> str | None:
         fs = self._fs(path)
         p = self._path(path)

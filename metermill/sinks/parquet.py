@@ -4,8 +4,9 @@ Layout: ``<root>/source_period=P/pickup_date=D/part-*.parquet``.
 
 A write goes to ``<root>/_staging/<run>`` first. Only when Spark has committed
 the whole job are the periods' staged folders moved into place, by moves written
-down beforehand (see :mod:`metermill.publishing`); the folder one replaces is moved aside to ``<root>/_superseded/<run>`` and kept for rollback
-until its owners purge it. Folders whose names start with ``_`` are invisible
+down beforehand (see :mod:`metermill.publishing`). The folder that one replaces
+is moved aside to ``<root>/_superseded/<run>`` and kept for rollback until its
+owners purge it. Runs that publish to one root at the same time take turns. Folders whose names start with ``_`` are invisible
 to Spark readers, so a stopped write leaves nothing partial in view, other
 periods are never touched, and a period that produced no rows ends with no
 folder at all rather than with stale days of an earlier run.
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..fs import FileSystem
-from ..publishing import finish_open_moves, publish
+from ..publishing import publish
 from ..schemas import PERIOD
 
 STAGING = "_staging"
@@ -110,8 +111,6 @@ def observed_counts(obs: Observation, periods: Iterable[str]) -> dict[str, int]
 
 def publish_periods(fs: FileSystem, staged: Sequence[StagedWrite], periods: Sequence[str]) -> None:
     """Move the staged folders of ``periods`` into place, all together; the folders they replace are moved aside."""
-    for s in staged:
-        finish_open_moves(fs, s.root)
     moves = [
         (period_folder(s.root, p), period_folder(s.staging, p), period_folder(f"{s.root.rstrip('/')}/{SUPERSEDED}/{s.run_id}", p))
         for s in staged

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..fs import FileSystem
-from ..publishing import finish_open_moves
+from ..publishing import moved_folders
 from ..schemas import PERIOD, PERIOD_TRIP_SCHEMA, RAW_TRIP_SCHEMA
 from .landing import month_range, period_paths
 
@@ -98,16 +99,28 @@ def scan_partitioned_parquet(
 
     ``schema`` lists the data and partition columns. With ``period`` only that
     period's folder is read. A filter on ``pickup_date`` prunes folders. A
-    period with no folder reads as zero rows. Moves that a stopped writer left
-    open are made first.
+    period with no folder reads as zero rows. Nothing is moved: months that a
+    writer has published but not yet moved into place are read where they lie.
+    A month replaced while a query reads it can fail that query; run it again.
     """
     fs = FileSystem(spark)
-    finish_open_moves(fs, root)
-    path = f"{root.rstrip('/')}/{PERIOD}={period}" if period is not None else root
-    if not fs.exists(path):
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema).option("basePath", root)
-    return reader.parquet(path).select(*schema.fieldNames())
+    root = root.rstrip("/")
+    reader = spark.read.schema(schema)
+    moved = moved_folders(fs, root)
+    if period is not None:
+        live = f"{root}/{PERIOD}={period}"
+        folders = [moved.get(live, live)]
+    elif moved:
+        live = {f"{root}/{n}" for n in fs.list_names(root, dirs_only=True) if n.startswith(f"{PERIOD}=")}
+        folders = [moved.get(folder, folder) for folder in sorted(live | set(moved))]
+    else:
+        folders = [root]
+    by_base: dict[str, list[str]] = {}
+    for folder in folders:
+        if folder is not None and fs.exists(folder):
+            by_base.setdefault(root if folder == root else folder.rsplit("/", 1)[0], []).append(folder)
+    parts = [reader.option("basePath", base).parquet(*found).select(*schema.fieldNames()) for base, found in by_base.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 # What a file's physical column can be for a declared type.

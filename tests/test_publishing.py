@@ -1,11 +1,17 @@
-"""A stop between any two moves of a publication leaves whole months for the next reader."""
+"""Whole months stay in view through stops, later deliveries and writers at work side by side."""
 
 from __future__ import annotations
 
+import json
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
+from metermill import publishing
 from metermill.fs import FileSystem
-from metermill.sinks.parquet import publish_periods, stage_partitioned
+from metermill.sinks.parquet import publish_periods, stage_partitioned, write_periods
 from metermill.sources.parquet import scan_partitioned_parquet
 
 
@@ -48,3 +54,70 @@ def test_a_stop_between_moves_leaves_whole_months(spark, tmp_path, done):
     assert seen == [[("2024-01", n), ("2024-02", n)]] * 2
     publish_periods(fs, [staged(spark, r, 3, "third") for r in roots], periods)
     assert {r.n for root in roots for r in scan_partitioned_parquet(spark, root, schema).collect()} == {3}
+
+
+SCHEMA = "n LONG, source_period STRING, pickup_date DATE"
+
+
+def month_rows(spark, period, n):
+    return spark.sql(f"SELECT {n}L AS n, '{period}' AS source_period, DATE'2024-01-02' AS pickup_date")
+
+
+def seen(spark, root):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    return sorted((r.source_period, r.n) for r in scan_partitioned_parquet(spark, str(root), schema).collect())
+
+
+def listing(root):
+    return sorted(str(p) for p in Path(root).rglob("*"))
+
+
+def test_months_published_side_by_side_all_arrive(spark, tmp_path):
+    root, fs = str(tmp_path), FileSystem(spark)
+    periods = [f"2024-0{m}" for m in range(1, 5)]
+    for n in range(5):
+        staged = {p: stage_partitioned(month_rows(spark, p, n), root, [p], f"run-{n}-{p}", sort_within=()) for p in periods}
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(lambda p: publish_periods(fs, [staged[p]], [p]), periods))
+        assert seen(spark, root) == [(p, n) for p in periods]
+    assert not [n for n in fs.list_names(f"{root}/_publishing") if n.endswith(".json") or n == "lock"]
+
+
+def test_readers_move_nothing(spark, tmp_path):
+    fs, periods = FileSystem(spark), ["2024-01", "2024-02"]
+    publish_periods(fs, [staged(spark, str(tmp_path), 1, "first")], periods)
+    with pytest.raises(Stopped):
+        publish_periods(StoppingFileSystem(spark, 2), [staged(spark, str(tmp_path), 2, "second")], periods)
+    before = listing(tmp_path)
+    assert seen(spark, tmp_path) == [("2024-01", 2), ("2024-02", 2)]
+    assert listing(tmp_path) == before
+
+
+def test_a_finished_stop_never_hides_a_later_delivery(spark, tmp_path):
+    root, fs = str(tmp_path), FileSystem(spark)
+    write_periods(month_rows(spark, "2024-01", 1), root, ["2024-01"])
+    nothing = stage_partitioned(month_rows(spark, "2024-01", 1).limit(0), root, ["2024-01"], "empty", sort_within=())
+    with pytest.raises(Stopped):  # the record says that the month ends without rows; its move isn't made
+        publish_periods(StoppingFileSystem(spark, 1), [nothing], ["2024-01"])
+    assert seen(spark, root) == []
+    write_periods(month_rows(spark, "2024-02", 1), root, ["2024-02"])  # another month's writer finishes the stopped run
+    write_periods(month_rows(spark, "2024-01", 3), root, ["2024-01"])
+    shutil.rmtree(tmp_path / "_superseded")  # the owner's own retention
+    assert seen(spark, root) == [("2024-01", 3), ("2024-02", 1)]
+    write_periods(month_rows(spark, "2024-02", 4), root, ["2024-02"])
+    assert seen(spark, root) == [("2024-01", 3), ("2024-02", 4)]
+
+
+def test_a_lock_is_respected_until_it_expires(spark, tmp_path, monkeypatch):
+    root, fs = str(tmp_path), FileSystem(spark)
+    waits = []
+
+    def wait(seconds):
+        waits.append(seconds)
+        if len(waits) == 3:  # the other run's lock runs out
+            fs.write_text(f"{root}/_publishing/lock", json.dumps({"owner": "other", "until": 0}))
+
+    monkeypatch.setattr(publishing.time, "sleep", wait)
+    fs.write_text(f"{root}/_publishing/lock", json.dumps({"owner": "other", "until": 1e12}))
+    write_periods(month_rows(spark, "2024-01", 1), root, ["2024-01"])
+    assert len(waits) >= 3 and seen(spark, root) == [("2024-01", 1)]
