@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +37,24 @@ REMEMBERED = 100_000
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+@lru_cache(maxsize=1)
+def _other_classes() -> tuple[regex.Pattern, dict[int, str]]:
+    """Finds characters that ``regex`` and tiktoken put into different classes, and a stand-in of tiktoken's class for each.
+
+    The two libraries follow different versions of Unicode.
+    """
+    single_bytes = {bytes([i]): i for i in range(256)}
+    out = {}
+    for pattern, example in ((r"\p{L}", "é"), (r"\p{N}", "1"), (r"\s", "\t"), (r"[^\s\p{L}\p{N}]", "!")):
+        class_of_tiktoken = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        here = regex.compile(f"{pattern}+")
+        for plane in range(17):
+            characters = "".join(chr(c) for c in range(plane << 16, plane + 1 << 16) if not 0xD800 <= c < 0xE000)
+            matched = bytes(class_of_tiktoken.encode_ordinary(characters)).decode()
+            out |= dict.fromkeys(map(ord, here.sub("", matched)), example)
+    return regex.compile(f"[{''.join(map(regex.escape, map(chr, out)))}]" if out else r"(?!)"), out
+
+
 class BytePairCodec:
     """Encoder and decoder for one file of ranks (base64 bytes and id per line)."""
 
@@ -58,7 +76,12 @@ class BytePairCodec:
 
     def pieces(self, text: str) -> tuple[list[str], list[tuple[int, ...]]]:
         """The pre-tokens of ``text`` and the ids of each."""
-        found, known = self._pieces.findall(text), self._known
+        of_other_class, stand_ins = _other_classes()
+        if of_other_class.search(text):
+            found = [text[m.start() : m.end()] for m in self._pieces.finditer(text.translate(stand_ins))]
+        else:
+            found = self._pieces.findall(text)
+        known = self._known
         return found, [known.get(x) or self._of_piece(x) for x in found]
 
     def encode(self, text: str) -> list[int]:
@@ -81,11 +104,35 @@ def _packed(rows: list[list[int]]) -> pa.Array:
     return pa.array([np.array(ids, np.int32).tobytes() for ids in rows], pa.binary())
 
 
-def _encoded_whole(ranks_path: str):
+#: Makes a result batch from doc_ids and the ids of each; the text is its Spark schema.
+Output = tuple[str, Callable[[BytePairCodec, pa.Array, list[list[int]]], pa.RecordBatch]]
+
+
+def _as_ids(_codec: BytePairCodec, doc_ids: pa.Array, ids: list[list[int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([doc_ids, _packed(ids)], ["doc_id", "ids"])
+
+
+def _as_digests(codec: BytePairCodec, doc_ids: pa.Array, ids: list[list[int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [
+            doc_ids,
+            pa.array(map(len, ids), pa.int64()),
+            pa.array([hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for x in ids]),
+            pa.array([hashlib.sha256(codec.decode(x)).hexdigest() for x in ids]),
+        ],
+        ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+    )
+
+
+IDS: Output = ("doc_id long, ids binary", _as_ids)
+DIGESTS: Output = ("doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", _as_digests)
+
+
+def _encoded_whole(ranks_path: str, output: Output):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = codec(ranks_path)
         for batch in slices(batches, "text"):
-            ids = [codec(ranks_path).encode(text or "") for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _packed(ids)], ["doc_id", "ids"])
+            yield output[1](coder, batch.column("doc_id"), [coder.encode(text or "") for text in batch.column("text").to_pylist()])
 
     return run
 
@@ -131,7 +178,7 @@ def _encoded_chunks(ranks_path: str, chunk: int, overlap: int):
     return run
 
 
-def _stitched(ranks_path: str, chunk: int):
+def _stitched(ranks_path: str, chunk: int, output: Output):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
         ids = [np.frombuffer(x, np.int32) for x in table.column("ids").to_pylist()]
@@ -149,20 +196,21 @@ def _stitched(ranks_path: str, chunk: int):
             begin = int(right[1][at_right[usable[0]]])
         else:
             out.append(ids[-1][begin:])
-        return pa.table({"doc_id": table.column("doc_id").slice(0, 1), "ids": pa.array([np.concatenate(out).tobytes()], pa.binary())})
+        doc_id = table.column("doc_id").slice(0, 1).combine_chunks()
+        return pa.Table.from_batches([output[1](codec(ranks_path), doc_id, [np.concatenate(out).tolist()])])
 
     return run
 
 
-def encoded(docs: DataFrame, ranks_path: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
-    """doc_id and ids (little-endian 32-bit numbers) of every row of ``docs``.
+def encoded(docs: DataFrame, ranks_path: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS, output: Output = IDS) -> DataFrame:
+    """doc_id and ids (little-endian 32-bit numbers) of every row of ``docs``, or another ``output`` made of them.
 
     ``ranks_path`` must be readable on every machine. Null and empty texts have no
     ids. Rows that repeat a doc_id are encoded each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     long = F.coalesce(F.length("text") > chunk, F.lit(False))
-    whole = docs.where(~long).mapInArrow(_encoded_whole(ranks_path), "doc_id long, ids binary")
+    whole = docs.where(~long).mapInArrow(_encoded_whole(ranks_path, output), output[0])
     cut = (
         docs.where(long)
         .withColumn("row", F.monotonically_increasing_id())
@@ -170,7 +218,7 @@ def encoded(docs: DataFrame, ranks_path: str, chunk: int = CHUNK_CHARS, overlap:
         .repartition("row", "chunk")
         .mapInArrow(_encoded_chunks(ranks_path, chunk, overlap), "row long, chunk int, doc_id long, text string, ids binary, bounds binary")
         .groupBy("row")
-        .applyInArrow(_stitched(ranks_path, chunk), "doc_id long, ids binary")
+        .applyInArrow(_stitched(ranks_path, chunk, output), output[0])
     )
     return whole.union(cut)
 
@@ -186,31 +234,12 @@ def decoded(encodings: DataFrame, ranks_path: str) -> DataFrame:
     return encodings.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, bytes binary")
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [np.frombuffer(x, np.int32).tolist() for x in batch.column("ids").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for x in ids]),
-            ],
-            ["doc_id", "n_tokens", "ids_sha256"],
-        )
-
-
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document the number of ids, a digest of them, and a digest of what they decode to."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = next(_digests(iter([batch])))
-            texts = pa.array([hashlib.sha256(x).hexdigest() for x in batch.column("bytes").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*digests.columns, texts], [*digests.schema.names, "decoded_sha256"])
+    """Per document the number of ids, a digest of them, and a digest of what they decode to.
 
-    return decoded(encoded(docs, ranks_path), ranks_path).mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    Encoding, decoding and digests share one step, so a task holds the ids of a few texts at a time.
+    """
+    return encoded(docs, ranks_path, output=DIGESTS)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

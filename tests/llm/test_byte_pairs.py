@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -35,6 +37,25 @@ def test_equals_whole_texts(spark):
     assert got(byte_pairs.encoded(df, RANKS)) == want
 
 
+def test_every_character_splits_alike_in_short_and_long_texts():
+    coder = byte_pairs.codec(RANKS)
+    characters = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    characters += [chr(c) for c in byte_pairs._other_classes()[1]]
+    for at in range(0, len(characters), 500):
+        text = "".join(f"a{c} 1{c}" for c in characters[at : at + 500])
+        assert [i for ids in coder.pieces(text)[1] for i in ids] == plain().encode_ordinary(text)
+
+
+def test_digests(spark):
+    texts = {1: "Some text, 12 words", 2: None, 3: "", 4: "long " * 10_000 + "\U00031350 end"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for r in byte_pairs.encoding_digests(df, RANKS).collect():
+        text = texts[r.doc_id] or ""
+        ids = plain().encode_ordinary(text)
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), text)]
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), *digests)
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string, ids int")
     assert byte_pairs.encoding_digests(df, RANKS).collect() == []
