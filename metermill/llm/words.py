@@ -74,12 +74,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(begin)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end byte of every word, and each row's first word (one more entry than rows)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end byte of every word, and each row's first word (one more entry than rows).
+
+    ``apart`` tells for each byte value whether it separates words.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    space = _IS_SPACE[data]
+    space = apart[data]
     begins, ends = ~space, ~space
     begins[1:] &= space[:-1]
     ends[:-1] &= space[1:]
