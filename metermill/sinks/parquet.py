@@ -72,7 +72,7 @@ def stage_partitioned(
 
     Row counts per period are observed during the write, with no second pass.
     """
-    staging = f"{root.rstrip('/')}/{STAGING}/{run_id}"
+    staging = staging_folder(root, run_id)
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     metrics = count_by_period(periods, "n_") or [F.count(F.lit(1)).alias("n_all")]
     observed = df.observe(obs, *metrics)
@@ -109,14 +109,21 @@ def observed_counts(obs: Observation, periods: Iterable[str]) -> dict[str, int]
     return {p: int(got.get(f"n_{p}", 0) or 0) for p in periods}
 
 
-def publish_periods(fs: FileSystem, staged: Sequence[StagedWrite], periods: Sequence[str]) -> None:
-    """Move the staged folders of ``periods`` into place, all together; the folders they replace are moved aside."""
+def staging_folder(root: str, run_id: str) -> str:
+    return f"{root.rstrip('/')}/{STAGING}/{run_id}"
+
+
+def publish_periods(fs: FileSystem, staged: Sequence[StagedWrite], periods: Sequence[str], name: str | None = None) -> None:
+    """Move the staged folders of ``periods`` into place, all together; the folders they replace are moved aside.
+
+    With a ``name`` of its own a record of the publication is kept.
+    """
     moves = [
         (period_folder(s.root, p), period_folder(s.staging, p), period_folder(f"{s.root.rstrip('/')}/{SUPERSEDED}/{s.run_id}", p))
         for s in staged
         for p in periods
     ]
-    publish(fs, [s.root for s in staged], new_run_id(), moves)
+    publish(fs, [s.root for s in staged], name or new_run_id(), moves, keep_record=name is not None)
 
 
 def finish(fs: FileSystem, staged: StagedWrite) -> None:

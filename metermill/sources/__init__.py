@@ -1,7 +1,7 @@
 """Sources: typed Parquet scans, period scans, the CSV dimension and the landing area."""
 
 from .csv import scan_csv_dimension, write_csv_dimension
-from .ingest import ingest_files
+from .ingest import ingest_files, repair_landed_files
 from .landing import list_landing, month_range, pending_files, period_manifest, period_paths, plain_path
 from .parquet import (
     ROW_ID,
@@ -26,6 +26,7 @@ __all__ = [
     "period_paths",
     "plain_path",
     "raw_schema_check",
+    "repair_landed_files",
     "scan_csv_dimension",
     "scan_partitioned_parquet",
     "scan_periods",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from ..fs import FileSystem
 from ..publishing import moved_folders
 from ..schemas import PERIOD, PERIOD_TRIP_SCHEMA, RAW_TRIP_SCHEMA
 from .landing import month_range, period_paths
+from .ingest import ship_with_tasks, storage
 
 # A raw monthly file names its period as yyyy-MM just before the extension; a file
 # written by Spark is a folder of that name holding part files.
@@ -127,56 +130,66 @@ def scan_partitioned_parquet(
 _WIDENS_TO = {"bigint": {"int", "smallint", "tinyint"}, "double": {"float"}}
 
 
+SCHEMA_CHECK = "file string, column string, declared_type string, file_column string, file_type string, status string"
+
+
+def _compared(physical: Mapping[str, str], declared: Mapping[str, str]) -> Iterator[tuple]:
+    """(column, declared type, file column, file type, status) of every declared and every extra column of one file."""
+    folded = {name.lower(): name for name in physical}
+    seen = set()
+    for column, want in declared.items():
+        name = column if column in physical else folded.get(column.lower())
+        if name is None:
+            yield column, want, None, None, "missing"
+            continue
+        seen.add(name)
+        got = physical[name]
+        renamed = "" if name == column else "renamed_by_case"
+        if got == want:
+            yield column, want, name, got, renamed or "ok"
+        elif got in _WIDENS_TO.get(want, set()):
+            yield column, want, name, got, f"{renamed},widened" if renamed else "widened"
+        else:
+            yield column, want, name, got, "mistyped"
+    for name, got in physical.items():
+        if name not in seen:
+            yield None, None, name, got, "undeclared"
+
+
+def _physical_columns(path: str) -> dict[str, str]:
+    """Column names and Spark types by a file's footer."""
+    import pyarrow.parquet as pq
+    from pyspark.sql.pandas.types import from_arrow_type
+
+    filesystem, inside = storage(path)
+    with filesystem.open_input_file(inside) as file:
+        return {f.name: from_arrow_type(f.type, prefer_timestamp_ntz=True).simpleString() for f in pq.ParquetFile(file).schema_arrow}
+
+
 def raw_schema_check(spark: SparkSession, paths: Sequence[str], declared: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
     """Compare each file's physical schema with the declared schema before reading it.
 
     One row per (file, column): ``ok``, ``missing`` (reads as NULL),
     ``renamed_by_case`` (matches ignoring case), ``widened`` (a narrower type
     the reader widens), ``mistyped`` (the read would fail) or ``undeclared``
-    (an extra column, ignored). Only file footers are read. Of a folder every
-    part file is checked and named.
+    (an extra column, ignored). A file whose footer can't be read has one row, ``unreadable``. Of a folder every
+    part file is checked and named. Tasks read the footers, and nothing else, of the files that
+    Spark lists, through ``pyarrow.fs``.
     """
-    rows = []
-    fs = FileSystem(spark)
-    parts = []
-    for path in paths:
-        inside = [f"{path.rstrip('/')}/{n}" for n in fs.list_names(path) if n.endswith(".parquet") and n != path.rstrip("/").rsplit("/", 1)[-1]]
-        parts += inside or [path]
-    for path in parts:
-        physical = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
-        folded = {name.lower(): name for name in physical}
-        seen = set()
-        for field in declared.fields:
-            want = field.dataType.simpleString()
-            if field.name in physical:
-                name = field.name
-                status = None
-            elif field.name.lower() in folded:
-                name = folded[field.name.lower()]
-                status = "renamed_by_case"
-            else:
-                rows.append((path, field.name, want, None, None, "missing"))
-                continue
-            seen.add(name)
-            got = physical[name]
-            if got == want:
-                status = status or "ok"
-            elif got in _WIDENS_TO.get(want, set()):
-                status = "widened" if status is None else status + ",widened"
-            else:
-                status = "mistyped"
-            rows.append((path, field.name, want, name, got, status))
-        for name, got in physical.items():
-            if name not in seen:
-                rows.append((path, None, None, name, got, "undeclared"))
-    schema = T.StructType(
-        [
-            T.StructField("file", T.StringType()),
-            T.StructField("column", T.StringType()),
-            T.StructField("declared_type", T.StringType()),
-            T.StructField("file_column", T.StringType()),
-            T.StructField("file_type", T.StringType()),
-            T.StructField("status", T.StringType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
+    types = {f.name: f.dataType.simpleString() for f in declared.fields}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path in pdf["path"]:
+                try:
+                    physical = _physical_columns(path)
+                except Exception:  # a broken file becomes a status row
+                    rows.append((path, None, None, None, None, "unreadable"))
+                else:
+                    rows += [(path, *row) for row in _compared(physical, types)]
+            yield pd.DataFrame(rows, columns=["file", "column", "declared_type", "file_column", "file_type", "status"])
+
+    ship_with_tasks(sys.modules[__name__], sys.modules[storage.__module__])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(list(paths))
+    return files.select("path").mapInPandas(run, SCHEMA_CHECK)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import io
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from metermill import operators as ops
-from metermill.sources import raw_schema_check
+from metermill.sources import raw_schema_check, repair_landed_files
 from metermill.sources.ingest import _copy_whole, ingest_files
 
 
@@ -34,6 +36,33 @@ def test_every_error_is_a_status_row(spark, tmp_path):
     assert got == {"a": "downloaded", "b": "failed", "c": "failed", "d": "failed"}
 
 
+def test_broken_landed_files_are_replaced(spark, tmp_path):
+    source, landing = tmp_path / "source", tmp_path / "landing"
+    source.mkdir()
+    landing.mkdir()
+    pq.write_table(pa.table({"a": range(5000)}), source / "whole", row_group_size=1000)
+    whole = (source / "whole").read_bytes()
+    (source / "cut").write_bytes(whole[:-10])
+    # Made-up damage: cut off, empty, text, and a sound footer with data missing before it.
+    landed = {"whole": whole, "cut": whole[: len(whole) // 2], "empty": b"", "text": b"not found", "hollow": whole[:4] + whole[3000:], "no-source": b"", "cut-source": b"PAR1"}
+    for name, content in landed.items():
+        (landing / name).write_bytes(content)
+    names = [*landed, "absent"]
+    urls = {"no-source": "nothing", "cut-source": "cut"}
+    manifest = spark.createDataFrame([(n, f"file://{source}/{urls.get(n, 'whole')}", f"{'file:' if n == 'cut' else ''}{landing}/{n}") for n in names], "period string, url string, path string")
+
+    def repaired():
+        return {r.period: (r.status, r.n_rows) for r in repair_landed_files(manifest).collect()}
+
+    failed = {"no-source": ("failed", None), "cut-source": ("failed", None)}
+    replaced = {n: ("replaced", 5000) for n in ("cut", "empty", "text", "hollow")}
+    assert repaired() == {"whole": ("kept", 5000), "absent": ("fetched", 5000)} | replaced | failed
+    assert repaired() == {n: ("kept", 5000) for n in names} | failed
+    assert (landing / "cut-source").read_bytes() == b"PAR1"
+    kept_aside = [p.name for p in landing.iterdir() if p.name not in names]
+    assert len(kept_aside) == 4 and all(n.startswith("_broken-") for n in kept_aside)
+
+
 def test_schema_check_reads_every_part(spark, tmp_path):
     path = str(tmp_path / "month.parquet")
     spark.createDataFrame([(1,)], "VendorID int").coalesce(1).write.parquet(path)
