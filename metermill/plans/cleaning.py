@@ -123,7 +123,8 @@ def rows_per_period(raw: DataFrame) -> dict[str, int]:
     return {r[0]: r[1] for r in raw.where(F.col(PERIOD).isNotNull()).groupBy(PERIOD).count().collect()}
 
 
-def _chunks(items: Sequence[str], size: int | None) -> list[list[str]]:
+def in_groups(items: Sequence[str], size: int | None) -> list[list[str]]:
+    """``items`` in lists of up to ``size``; without a size in one."""
     if not items:
         return []
     if not size or size >= len(items):
@@ -175,7 +176,7 @@ def backfill_periods(
     if not todo:
         return report
     zones_ok = checked_zones(zones, rules)
-    for group in _chunks(todo, periods_per_job or (RESUMABLE_GROUP if resume_token else None)):
+    for group in in_groups(todo, periods_per_job or (RESUMABLE_GROUP if resume_token else None)):
         part = raw.where(F.col(PERIOD).isin(group))
         clean = clean_rows(part, zones_ok, rules, stamp, checked=True)
         quarantine = quarantine_rows(part, zones_ok, rules, checked=True)
