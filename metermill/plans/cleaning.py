@@ -69,19 +69,36 @@ def candidates(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     return filter_positive_duration(valid).select(*_CANDIDATE_COLUMNS)
 
 
-def unique_trips(raw: DataFrame, zones: DataFrame, rules: TripRules = DEFAULT_RULES, checked: bool = False) -> DataFrame:
-    """One candidate row per trip key and period, with zone names; enriched layout plus ``trip_duration``.
+def dedup_rows(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Candidates with only the columns that deduplication needs.
 
     Flags, pickup date and duration are functions of columns in the key or
     earlier in the survivor order, so they cannot change which row survives:
-    they are dropped before the shuffle and derived again after it, like the
-    zone names.
+    they are left out of the shuffle and derived again after it, like the zone names.
     """
-    rows = candidates(raw, rules).drop(*DERIVED_FLAGS, "trip_duration")
-    unique = dedup_trips(rows, TRIP_KEY, survivor_order(rows.columns, TRIP_KEY))
+    return candidates(raw, rules).drop(*DERIVED_FLAGS, "trip_duration")
+
+
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """The surviving row of every trip key and period."""
+    return dedup_trips(rows, TRIP_KEY, survivor_order(rows.columns, TRIP_KEY))
+
+
+def described(unique: DataFrame, zones: DataFrame, rules: TripRules = DEFAULT_RULES, checked: bool = False) -> DataFrame:
+    """Surviving rows with zone names, flags and duration, in the enriched layout."""
     derived = with_trip_duration(derive_flags(unique, rules))
-    named = attach_zones(derived, zones, rules, checked=checked)
-    return enriched_layout(named, extra=("trip_duration",))
+    return enriched_layout(attach_zones(derived, zones, rules, checked=checked), extra=("trip_duration",))
+
+
+def unique_trips(raw: DataFrame, zones: DataFrame, rules: TripRules = DEFAULT_RULES, checked: bool = False) -> DataFrame:
+    """One candidate row per trip key and period, with zone names; enriched layout plus ``trip_duration``."""
+    return described(one_per_key(dedup_rows(raw, rules)), zones, rules, checked)
+
+
+def clean_layout(unique: DataFrame, rules: TripRules = DEFAULT_RULES, at: dt.datetime | None = None) -> DataFrame:
+    """The published clean columns, period first, of rows from :func:`described`."""
+    fast = unique.withColumn("average_speed", MF.average_speed("trip_distance", "trip_duration"))
+    return project_clean(stamp_lineage(fast, rules.data_version, at), keep_period=True)
 
 
 def clean_rows(
@@ -92,9 +109,7 @@ def clean_rows(
     checked: bool = False,
 ) -> DataFrame:
     """Published clean rows of every period in ``raw``, each period deduplicated on its own; period first."""
-    unique = unique_trips(raw, zones, rules, checked)
-    fast = unique.withColumn("average_speed", MF.average_speed("trip_distance", "trip_duration"))
-    return project_clean(stamp_lineage(fast, rules.data_version, at), keep_period=True)
+    return clean_layout(unique_trips(raw, zones, rules, checked), rules, at)
 
 
 def quarantine_rows(raw: DataFrame, zones: DataFrame, rules: TripRules = DEFAULT_RULES, checked: bool = False) -> DataFrame:

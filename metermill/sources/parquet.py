@@ -92,6 +92,17 @@ def scan_periods(
     return PeriodScan(trips, found, missing)
 
 
+def _where_it_lies(fs: FileSystem, path: str, moved: Mapping[str, str | None]) -> list[str]:
+    """The paths that hold the published content of ``path`` while some of it is still to be moved there."""
+    if path in moved:
+        return [moved[path]] if moved[path] else []
+    inside = {m[len(path) + 1 :].split("/")[0] for m in moved if m.startswith(f"{path}/")}
+    if not inside:
+        return [path]
+    names = inside | {n for n in fs.list_names(path) if n[0] not in "_."}
+    return [p for name in sorted(names) for p in _where_it_lies(fs, f"{path}/{name}", moved)]
+
+
 def scan_partitioned_parquet(
     spark: SparkSession,
     root: str,
@@ -108,20 +119,12 @@ def scan_partitioned_parquet(
     """
     fs = FileSystem(spark)
     root = root.rstrip("/")
-    reader = spark.read.schema(schema)
-    moved = moved_folders(fs, root)
-    if period is not None:
-        live = f"{root}/{PERIOD}={period}"
-        folders = [moved.get(live, live)]
-    elif moved:
-        live = {f"{root}/{n}" for n in fs.list_names(root, dirs_only=True) if n.startswith(f"{PERIOD}=")}
-        folders = [moved.get(folder, folder) for folder in sorted(live | set(moved))]
-    else:
-        folders = [root]
+    start = f"{root}/{PERIOD}={period}" if period is not None else root
     by_base: dict[str, list[str]] = {}
-    for folder in folders:
-        if folder is not None and fs.exists(folder):
-            by_base.setdefault(root if folder == root else folder.rsplit("/", 1)[0], []).append(folder)
+    for path in _where_it_lies(fs, start, moved_folders(fs, root)):
+        if fs.exists(path):
+            by_base.setdefault(path.rsplit(f"/{PERIOD}=", 1)[0], []).append(path)
+    reader = spark.read.schema(schema)
     parts = [reader.option("basePath", base).parquet(*found).select(*schema.fieldNames()) for base, found in by_base.items()]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
