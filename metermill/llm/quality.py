@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .shared import store
+from .url_filters import host_and_path
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -28,6 +29,8 @@ MAX_HOST_RATE = 0.5
 PLACE_BITS = 13
 #: Rows of a host are joined with its verdict in this many parts, so that a host with much of the corpus is no hot key.
 PARTS = 32
+#: The most documents that the prior counts as.
+MAX_STRENGTH = 1e6
 RULES = ("few_words", "repeats", "symbols")
 
 
@@ -62,14 +65,18 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """doc_id, host (the column source) and the measures of every text; null texts have no words.
+    """doc_id, host and the measures of every text; null texts have no words.
+
+    host is that of the URL in the column source, or the source as it is if it has no ``://``.
 
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines with
     a word that equal an earlier one) and n_repeat_words (words in three-word
     windows that occur at least twice).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string").alias("host"), text.alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string").alias("source"), text.alias("text"))
+    host = F.when(F.instr("source", "://") > 0, host_and_path("source")[0]).otherwise(F.col("source"))
+    rows = rows.select("doc_id", host.alias("host"), "text")
     lines = F.filter(F.split("text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     def measures(words: Column) -> Column:
@@ -93,13 +100,22 @@ def shrunk_rates(hosts: DataFrame) -> DataFrame:
     """host, and for each rule the share of its documents that break it, shrunk by a beta prior.
 
     ``hosts`` has host, n (documents) and for each rule how many break it. The
-    prior has the mean and variance of the hosts' own rates.
+    prior's mean is the share among all documents. Its strength, in documents, follows from how much
+    the hosts' rates differ beyond what chance explains for hosts of their sizes
+    (moments of the beta-binomial distribution, hosts weighted by documents). If they
+    don't, every host gets nearly the common rate.
     """
-    moments = hosts.agg(*(f(F.col(r) / F.col("n")).alias(f"{k}_{r}") for r in RULES for k, f in (("mean", F.avg), ("var", F.var_pop)))).first()
+    squares = (F.sum(F.col(r) * F.col(r) / F.col("n")).alias(f"squares_{r}") for r in RULES)
+    found = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"), F.sum(F.col("n").cast("double") * F.col("n")).alias("nn"), *(F.sum(r).alias(r) for r in RULES), *squares).first()
+    n, free = found.n or 1, max(found.hosts - 1, 0)
     rates = []
     for rule in RULES:
-        mean, var = moments[f"mean_{rule}"] or 0.0, moments[f"var_{rule}"] or 0.0
-        strength = min(1e6, max(1.0, mean * (1 - mean) / max(var, 1e-12) - 1))
+        mean = (found[rule] or 0) / n
+        chance = mean * (1 - mean)
+        spread = (found[f"squares_{rule}"] or 0.0) - n * mean * mean
+        weight = chance * (n - (found.nn or 0.0) / n - free)
+        alike = (spread - free * chance) / weight if weight > 0 else 0.0
+        strength = min(MAX_STRENGTH, max(1.0, 1 / alike - 1)) if alike > 0 else MAX_STRENGTH
         rates.append(((F.col(rule) + mean * strength) / (F.col("n") + strength)).alias(rule))
     return hosts.select("host", *rates)
 

@@ -50,3 +50,34 @@ def test_host_verdicts(spark):
     assert len(got) == len(rows)
     assert got[0] == (False, False) and got[1001] == (False, True) and got[1000] == (True, False) and got[5001] == (False, True)
     assert quality.judged(df.where("false")).count() == 0
+
+
+def plain_rates(hosts):
+    """Shrunk rates of one rule by the beta-binomial moments, for (documents, failures) of each host."""
+    n, k = sum(n for n, _ in hosts), len(hosts)
+    mean = sum(x for _, x in hosts) / n
+    spread = sum(n * (x / n - mean) ** 2 for n, x in hosts)
+    alike = (spread / (mean * (1 - mean)) - (k - 1)) / (n - sum(n * n for n, _ in hosts) / n - (k - 1))
+    strength = min(1e6, max(1, 1 / alike - 1)) if alike > 0 else 1e6
+    return [(x + mean * strength) / (n + strength) for n, x in hosts]
+
+
+def test_small_hosts_are_not_condemned_by_chance(spark):
+    rng = random.Random(4)
+    sizes = [rng.randint(1, 5) for _ in range(20_000)]
+    alike = [(n, sum(rng.random() < 0.2 for _ in range(n))) for n in sizes]
+    mixed = alike + [(rng.randint(10, 60),) * 2 for _ in range(2000)]
+    for hosts in (alike, mixed):
+        df = spark.createDataFrame([(str(i), n, x, 0, n) for i, (n, x) in enumerate(hosts)], "host string, n long, few_words long, repeats long, symbols long")
+        got = {int(r.host): (r.few_words, r.repeats, r.symbols) for r in quality.shrunk_rates(df).collect()}
+        want = plain_rates(hosts)
+        assert all(abs(got[i][0] - rate) < 1e-6 and got[i][1:] == (0, 1) for i, rate in enumerate(want))
+        condemned = [got[i][0] > quality.MAX_HOST_RATE for i in range(len(hosts))]
+        assert sum(condemned[20_000:]) == len(hosts) - 20_000
+        if hosts is alike:
+            assert not any(condemned)
+
+
+def test_pages_of_one_host_count_together(spark):
+    df = spark.createDataFrame([(1, "a", "https://A.com/x"), (2, "a", "http://a.com?y"), (3, "a", "a.com"), (4, "a", None)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.host for r in quality.measured(df).collect()} == {1: "a.com", 2: "a.com", 3: "a.com", 4: None}
