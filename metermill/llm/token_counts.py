@@ -17,6 +17,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .shared import store
+
 BLOCK_IDS = 1 << 18
 #: Bytes of a file that are one row of work.
 RANGE_BYTES = 1 << 26
@@ -39,7 +41,7 @@ def _in_reach(path: str) -> bool:
 
 
 def document_spans(spark: SparkSession, path: str, end_id: int, id_bytes: int = 2, block_ids: int = BLOCK_IDS) -> DataFrame:
-    """One row per document of every file in ``path``: file, document (from 0), start (in ids), n_tokens without the end, ended.
+    """One row per document of every file in ``path``: file (its whole path), document (from 0), start (in ids), n_tokens without the end, ended.
 
     Ids are little-endian. ``ended`` is false for ids after a file's last end; an
     empty file has no documents; bytes after the last whole id are ignored. Tasks
@@ -62,7 +64,7 @@ def document_spans(spark: SparkSession, path: str, end_id: int, id_bytes: int =
                         left = begin + block_ids >= total and part[-1] != end_id
                         ends = np.append(ends, total) if left else ends
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([path.rsplit("/", 1)[-1]]), pa.array([block], pa.int32()), pa.array([ends.astype(np.int64)]), pa.array([not left])],
+                            [pa.array([path]), pa.array([block], pa.int32()), pa.array([ends.astype(np.int64)]), pa.array([not left])],
                             ["file", "block", "ends", "ended"],
                         )
 
@@ -78,13 +80,13 @@ def document_spans(spark: SparkSession, path: str, end_id: int, id_bytes: int =
     else:
         ranges = files.select("path", "length", F.lit(0).alias("first"), n_blocks.alias("last"), "content")
     blocks = ranges.mapInArrow(search, "file string, block int, ends array<long>, ended boolean")
+    blocks = store(blocks, "document-ends")
+    # The scan sees two numbers a block, however many documents end there.
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = blocks.withColumns(
-        {
-            "documents": F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)),
-            "last_end": F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1)),
-        }
+    before = blocks.select("file", "block", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
+        "file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("documents"), F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("last_end")
     )
+    stitched = blocks.join(before, ["file", "block"])
     spans = stitched.select("file", "documents", "last_end", "ends", "ended", F.posexplode("ends").alias("k", "end"))
     start = F.when(F.col("k") == 0, F.col("last_end")).otherwise(F.get("ends", F.col("k") - 1)) + 1
     return spans.select(
