@@ -35,6 +35,8 @@ PHONE = (
     r"|[1-9][0-9]{0,2}[ .-]?(?:\(0\) ?)?[0-9]{1,3}(?:[ .-][0-9]{2}){3,4}(?![0-9])"
     rf"|(?![0-9]+\.[0-9]+(?![0-9]|[ ./-][0-9]))[1-9](?:{_GAP}[0-9]){{6,13}}[0-9](?![0-9]))"
 )
+#: Country codes have one digit (1 and 7), two (those listed by their first) or three.
+COUNTRY_CODE = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 _ALONE, _ENDS = r"(?<![0-9A-Za-z])(?<![0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])"
 _AREA = "[2-9](?!11)[0-9]{2}"
 #: North American numbers, and those with a leading 0 in pairs or in two or three groups.
@@ -157,7 +159,7 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    kept = F.regexp_extract(value, r"^\+[0-9]{1,3}(?:[ .-]?\(0\)|(?=[ (./-]))|^\+|^1(?=[ (.-])|^\(?0", 0)
+    kept = F.regexp_extract(value, rf"^\+(?:{COUNTRY_CODE})(?:[ .-]?\(0\))?|^\+|^1(?=[ (.-])|^\(?0", 0)
     rest = F.substring(value, F.length(kept) + 1, F.length(value))
     return F.concat(kept, _refilled(rest, "[^0-9]", permuted(F.regexp_replace(rest, "[^0-9]", ""), DIGITS, key)))
 

@@ -104,3 +104,11 @@ def test_key_and_columns(spark):
     df = spark.createDataFrame([(None, text, "a", 1)], "doc_id long, text string, gaps string, new int")
     assert pseudonymised_sorted(df, "k")[0][2:] == ("a", 1)
     assert pseudonymised_sorted(df.where("false"), "k") == []
+
+
+def test_a_phone_number_keeps_its_code_and_link_however_it_is_spaced(spark):
+    forms = ["+12175550143", "+1 217 555 0143", "+1 (217) 555-0143", "+33612345678", "+33 6 12 34 56 78", "+420601234567", "+420 601 234 567"]
+    got = [r.text for r in pseudonyms.pseudonymised(spark.createDataFrame([(i, f) for i, f in enumerate(forms)], "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    digits = ["".join(c for c in text if c.isdigit()) for text in got]
+    assert len(set(digits[:3])) == len(set(digits[3:5])) == len(set(digits[5:])) == 1
+    assert [d[:n] for d, n in zip(digits[::2], (1, 1, 2, 3))] == ["1", "1", "33", "420"] and got != forms
