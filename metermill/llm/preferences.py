@@ -55,7 +55,8 @@ def preference_rows(pairs: DataFrame) -> DataFrame:
 
     Missing versions count as empty, missing turns are left out, a missing role
     counts as user and a missing text as empty. If a version is the beginning of
-    the other, its completion is empty. Rows that repeat are formatted each.
+    the other, its completion is empty. A completion in which the assistant says nothing has
+    no spans, so nothing is learned from it; such rows are returned like others. Rows that repeat are formatted each.
     """
     whole = lambda name: F.transform(
         F.filter(F.coalesce(F.col(name), F.array().cast("array<struct<role:string,text:string>>")), lambda t: t.isNotNull()),
