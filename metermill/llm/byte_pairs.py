@@ -38,8 +38,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 @lru_cache(maxsize=1)
-def _other_classes() -> tuple[regex.Pattern, dict[int, str]]:
-    """Finds characters that ``regex`` and tiktoken put into different classes, and a stand-in of tiktoken's class for each.
+def _other_classes() -> tuple[np.ndarray, dict[int, str]]:
+    """Whether ``regex`` and tiktoken put a character into different classes, and for those a stand-in of tiktoken's class.
 
     The two libraries follow different versions of Unicode.
     """
@@ -52,7 +52,9 @@ def _other_classes() -> tuple[regex.Pattern, dict[int, str]]:
             characters = "".join(chr(c) for c in range(plane << 16, plane + 1 << 16) if not 0xD800 <= c < 0xE000)
             matched = bytes(class_of_tiktoken.encode_ordinary(characters)).decode()
             out |= dict.fromkeys(map(ord, here.sub("", matched)), example)
-    return regex.compile(f"[{''.join(map(regex.escape, map(chr, out)))}]" if out else r"(?!)"), out
+    differs = np.zeros(0x110000, bool)
+    differs[list(out)] = True
+    return differs, out
 
 
 class BytePairCodec:
@@ -76,8 +78,8 @@ class BytePairCodec:
 
     def pieces(self, text: str) -> tuple[list[str], list[tuple[int, ...]]]:
         """The pre-tokens of ``text`` and the ids of each."""
-        of_other_class, stand_ins = _other_classes()
-        if of_other_class.search(text):
+        differs, stand_ins = _other_classes()
+        if differs[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any():
             found = [text[m.start() : m.end()] for m in self._pieces.finditer(text.translate(stand_ins))]
         else:
             found = self._pieces.findall(text)
