@@ -6,6 +6,7 @@ from .time import (
     epoch_seconds,
     is_night,
     is_weekend,
+    hour_start,
     pickup_date,
     seconds_between,
     trip_duration,
@@ -40,6 +41,7 @@ __all__ = [
     "label_code",
     "not_positive_predicate",
     "positive_predicate",
+    "hour_start",
     "pickup_date",
     "seconds_between",
     "trip_duration",

@@ -83,3 +83,12 @@ def is_weekend(pickup: Column | str, weekend_days: Iterable[int]) -> Column:
 def year_month(ts: Column | str) -> Column:
     """``yyyy-MM`` of a timestamp, NULL for NULL."""
     return F.date_format(_col(ts), "yyyy-MM")
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The start of the clock hour of a wall-clock time, in whatever time zone the session is.
+
+    ``date_trunc`` passes through the session's zone, and so loses the hour that a clock change skips.
+    """
+    t = _col(ts)
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.date_part(F.lit("SECOND"), t))

@@ -312,6 +312,11 @@ def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.forecast_zone_demand(clean, "2024-01-01", "2024-12-01", "2025-01-01")
 
 
+def occupied_taxis_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxis with passengers in every hour of 2024, at the peak and on average."""
+    return ops.occupied_taxis_by_hour(clean_trip_rows(spark, tables_dir), "2024-01-01", "2025-01-01")
+
+
 def profile_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A profile of every column of each monthly delivery, before cleaning."""
     return ops.profile_raw_trips(read_trips(spark, tables_dir))

@@ -11,7 +11,7 @@ from .audit import (
     rejection_reason_counts,
     zone_key_check,
 )
-from .demand import forecast_zone_demand
+from .demand import forecast_zone_demand, occupied_taxis_by_hour
 from .enrich import (
     attach_zones,
     decode_codes,
@@ -91,6 +91,7 @@ __all__ = [
     "rejection_reason_counts",
     "OUTLIER_MEASURES",
     "forecast_zone_demand",
+    "occupied_taxis_by_hour",
     "hourly_zone_demand",
     "reconcile_trips",
     "route_outlier_trips",

@@ -1,11 +1,13 @@
-"""A forecast of hourly pickups per zone, beside the actual ones."""
+"""Demand by the hour: forecast pickups per zone beside the actual ones, and taxis under way at a time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PICKUP = "tpep_pickup_datetime"
+from ..functions import hour_start
+
+_PICKUP, _DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
 
 def forecast_zone_demand(clean: DataFrame, first_day: str, first_forecast_day: str, end_day: str) -> DataFrame:
@@ -17,7 +19,7 @@ def forecast_zone_demand(clean: DataFrame, first_day: str, first_forecast_day: s
     out. Days are ``yyyy-MM-dd``. Only counts per zone and hour are joined.
     """
     start, split, end = (F.lit(day).cast("timestamp_ntz") for day in (first_day, first_forecast_day, end_day))
-    trips = clean.where(F.col("PULocationID").isNotNull()).select("PULocationID", F.date_trunc("hour", _PICKUP).cast("timestamp_ntz").alias("pickup_hour"))
+    trips = clean.where(F.col("PULocationID").isNotNull()).select("PULocationID", hour_start(_PICKUP).alias("pickup_hour"))
     hourly = trips.groupBy("PULocationID", "pickup_hour").agg(F.count(F.lit(1)).alias("n"))
     history = hourly.where((F.col("pickup_hour") >= start) & (F.col("pickup_hour") < split))
 
@@ -48,3 +50,35 @@ def forecast_zone_demand(clean: DataFrame, first_day: str, first_forecast_day: s
             F.coalesce("n", F.lit(0)).cast("long").alias("actual_trips"),
         )
     )
+
+
+def occupied_taxis_by_hour(clean: DataFrame, first_day: str, end_day: str) -> DataFrame:
+    """How many trips are under way at once, at the peak and on average, in each hour from ``first_day`` to before ``end_day``.
+
+    A trip is under way from its pickup up to, but not including, its dropoff. Trips
+    that reach into the range count for their part in it. Pickups and dropoffs are
+    counted per second first; each hour then starts from the total of the hours
+    before it, so that no task runs through more than one hour.
+    """
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_day, end_day))
+    within = clean.where((F.col(_PICKUP) < end) & (F.col(_DROPOFF) > start) & (F.col(_PICKUP) < F.col(_DROPOFF)))
+    one = F.lit(1).cast("long")
+    change = lambda at, n: F.struct(at.alias("at"), n.alias("change"))
+    changes = within.select(F.inline(F.array(change(F.greatest(_PICKUP, start), one), change(F.col(_DROPOFF), -one)))).where(F.col("at") < end)
+    seconds = changes.groupBy("at").agg(F.sum("change").alias("change")).withColumn("hour_start", hour_start("at"))
+    left = F.lit(3600) - 60 * F.minute("at") - F.second("at")
+    running = F.sum("change").over(Window.partitionBy("hour_start").orderBy("at"))
+    hours = seconds.withColumns({"level": running, "left": left}).groupBy("hour_start").agg(
+        F.sum("change").alias("change"), F.max("level").alias("highest"), F.sum(F.col("change") * F.col("left")).alias("taxi_seconds"), F.max("left").alias("longest")
+    )
+    hour = F.expr("INTERVAL 1 HOUR")
+    every_hour = clean.sparkSession.range(1).select(F.explode(F.sequence(start, end - hour, hour)).alias("hour_start"))
+    # One row an hour, so one task may add them up.
+    before = F.coalesce(F.sum("change").over(Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # What was under way before the hour still is at its start, unless something changes in its first second.
+    highest = F.when(F.col("longest") == 3600, F.col("highest")).otherwise(F.greatest(F.lit(0), F.coalesce("highest", F.lit(0))))
+    return every_hour.join(hours, "hour_start", "left").withColumn("before", before).select(
+        "hour_start",
+        (F.col("before") + highest).cast("long").alias("peak_taxis"),
+        (F.col("before") + F.coalesce("taxi_seconds", F.lit(0)) / 3600).alias("mean_taxis"),
+    )

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from metermill import jobs
 from metermill import operators as ops
+from metermill.functions import hour_start
+from metermill.plans.refunds import cancel_refunded_trips, mark_refunded
 
 
 def test_forecast_is_no_worse_than_the_hourly_mean(spark, data_root):
@@ -55,3 +58,53 @@ def test_reconciliation_counts_repeats(spark, data_root):
     want[twice] = (counts[twice], 2 * counts[twice], 0, counts[twice])
     want[never] = (counts[never], 0, counts[never], 0)
     assert got == want
+
+
+def times(spark, rows):
+    df = spark.createDataFrame(rows, "a string, b string")
+    return df.select(F.col("a").cast("timestamp_ntz").alias("tpep_pickup_datetime"), F.col("b").cast("timestamp_ntz").alias("tpep_dropoff_datetime"))
+
+
+def test_occupied_taxis_against_every_second(spark):
+    rng, first = random.Random(1), dt.datetime(2024, 3, 10)
+    at = [first + dt.timedelta(seconds=rng.choice([0, rng.randrange(-4000, 30_000), 3600 * rng.randrange(8)])) for _ in range(120)]
+    trips = [(t, t + dt.timedelta(seconds=rng.choice([0, 30, 600, 3600, 7200, 40_000]))) for t in at]
+    levels = [sum(a <= first + dt.timedelta(seconds=s) < b for a, b in trips) for s in range(8 * 3600)]
+    want = {first + dt.timedelta(hours=h): (max(levels[3600 * h : 3600 * h + 3600]), sum(levels[3600 * h : 3600 * h + 3600]) / 3600) for h in range(8)}
+    got = ops.occupied_taxis_by_hour(times(spark, [(str(a), str(b)) for a, b in trips]), "2024-03-10", "2024-03-11").collect()
+    assert len(got) == 24
+    found = {r[0]: (r[1], r[2]) for r in got}
+    assert all(found[h][0] == peak and math.isclose(found[h][1], mean, abs_tol=1e-9) for h, (peak, mean) in want.items())
+    assert {r[1:] for r in ops.occupied_taxis_by_hour(times(spark, []), "2024-01-01", "2024-01-02").collect()} == {(0, 0.0)}
+
+
+def test_hours_ignore_the_sessions_time_zone(spark):
+    """Clocks in New York skip the hour from 2 o'clock on this day."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        t = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:59.25' AS t")
+        assert t.select(hour_start("t")).first()[0] == dt.datetime(2024, 3, 10, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_refunds_cancel_equal_charges_only(spark, tmp_path):
+    schema = "source_period string, VendorID int, PULocationID int, DOLocationID int, a string, b string, total_amount double"
+    row = lambda total, vendor=1, zone=4, period="2024-01": (period, vendor, zone, 7, "2024-01-02 10:00:00", "2024-01-02 10:10:00", total)
+
+    def frame(rows):
+        df = spark.createDataFrame(rows, schema)
+        named = df.withColumns({"tpep_pickup_datetime": F.col("a").cast("timestamp_ntz"), "tpep_dropoff_datetime": F.col("b").cast("timestamp_ntz")})
+        return named.drop("a", "b")
+
+    charges = [row(10.0), row(10.0, zone=None), row(10.0, vendor=2), row(12.0), row(float("nan")), row(10.0, period="2024-02")]
+    refunds = [row(-10.0), row(-10.0), row(-10.0, zone=None, period="2024-05"), row(-6.0), row(12.0), row(float("nan"))]
+    got = mark_refunded(frame(charges), frame(refunds))
+    assert got.count() == 6
+    assert sorted((r.VendorID, str(r.PULocationID), r.source_period) for r in got.where("refunded").collect()) == [(1, "4", "2024-01"), (1, "4", "2024-02"), (1, "None", "2024-01")]
+    clean = frame(charges).withColumn("pickup_date", F.lit("2024-01-02").cast("date"))
+    assert cancel_refunded_trips(clean, frame(refunds), f"{tmp_path}/kept", f"{tmp_path}/cancelled", ["2024-01", "2024-02"]) == (
+        {"2024-01": 3, "2024-02": 0},
+        {"2024-01": 2, "2024-02": 1},
+    )
