@@ -64,7 +64,7 @@ def test_document_spans(spark, tmp_path):
         begin, document = 0, 0
         for at, x in enumerate([*ids, None]):
             if x == 7 or x is None and begin < at:
-                want.add((name, document, begin, at - begin, x == 7))
+                want.add((f"file:{tmp_path}/{name}", document, begin, at - begin, x == 7))
                 begin, document = at + 1, document + 1
     for block in (5, 1 << 18):
         assert set(map(tuple, token_counts.document_spans(spark, str(tmp_path), 7, 2, block).collect())) == want
