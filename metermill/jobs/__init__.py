@@ -312,6 +312,12 @@ def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.forecast_zone_demand(clean, "2024-01-01", "2024-12-01", "2025-01-01")
 
 
+def estimate_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the trips of December 2024 should have cost by those of the eleven months before, beside what they did."""
+    columns = [PERIOD, "tpep_pickup_datetime", "PULocationID", "DOLocationID", "RatecodeID", "trip_distance", "trip_duration", "fare_amount"]
+    return ops.estimate_fares(materialize(clean_trip_rows(spark, tables_dir).select(*columns)), "2024-01-01", "2024-12-01", "2025-01-01")
+
+
 def occupied_taxis_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxis with passengers in every hour of 2024, at the peak and on average."""
     return ops.occupied_taxis_by_hour(clean_trip_rows(spark, tables_dir), "2024-01-01", "2025-01-01")

@@ -22,6 +22,7 @@ from .enrich import (
     enriched_layout,
     reshape_columns,
 )
+from .fares import estimate_fares
 from .lineage import project_clean, run_time, stamp_lineage
 from .lookup import (
     DuplicateDimensionKey,
@@ -90,6 +91,7 @@ __all__ = [
     "quarantine_invalid",
     "rejection_reason_counts",
     "OUTLIER_MEASURES",
+    "estimate_fares",
     "forecast_zone_demand",
     "occupied_taxis_by_hour",
     "hourly_zone_demand",
