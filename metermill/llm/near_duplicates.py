@@ -7,11 +7,12 @@
 3. Nodes that share a band key are compared by the number of equal low bits,
    corrected for chance collisions. Within a bucket only the links of a spanning
    forest leave the task.
-4. The groups found so are confirmed on full sets: every two members of a group
-   are compared exactly, and again only a spanning forest leaves the task.
+4. The groups found so are confirmed on full sets: their members are compared
+   exactly, and again only a spanning forest leaves the task.
 
-Buckets and groups over ``BLOCK`` members are spread over pairs of blocks, so no
-task holds an unbounded group and no pair is left out. At the default
+Buckets and groups over ``BLOCK`` members are cut into blocks that share some
+members; only what these don't connect is compared across blocks. So no task holds
+an unbounded group, and no link between different groups is left out. At the default
 similarity of 0.8 a pair misses all 32 bands with a chance of 5e-8.
 """
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.joins import join_checked
-from .shared import components, in_blocks, store
+from .shared import components, links_in_groups, store
 from .words import mix, shingle_hashes, slices, text_bytes, whole_groups, word_hashes
 
 BANDS, ROWS, BITS = 32, 4, 4
@@ -200,29 +201,14 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
         "nodes",
     )
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    units = in_blocks(banded.join(shared, "band"), "band", "node", "members", BLOCK)
-    near = (
-        units.select("unit", "node")
-        .join(nodes.select("node", "signature"), "node")
-        .repartition("unit")
-        .sortWithinPartitions("unit")
-        .mapInArrow(_estimated(percent / 100 - MARGIN), "a long, b long")
-    )
-    groups = store(components(near.distinct()), "candidates")
-    sizes = groups.groupBy("root").agg(F.count("*").alias("members"))
-    members = in_blocks(groups.join(sizes, "root"), "root", "node", "members", BLOCK).select("unit", "node")
+    banded = nodes.select("node", F.explode("bands").alias("group"))
+    near = links_in_groups(banded, nodes.select("node", "signature"), _estimated(percent / 100 - MARGIN), BLOCK)
+    groups = store(components(near), "candidates")
     ids = nodes.join(groups.select("node"), "node").select(F.col("first_id").alias("doc_id"))
     texts, _ = join_checked(docs, ids, ["doc_id"], "left_semi", MAX_BROADCAST_IDS)
     sets = store(texts.select("text").mapInArrow(_full_sets(shingle_words), "node long, shingles binary"), "sets")
-    links = (
-        members.join(sets, "node")
-        .repartition("unit")
-        .sortWithinPartitions("unit")
-        .mapInArrow(_confirmed(percent), "a long, b long")
-    )
-    roots = components(links.distinct())
+    links = links_in_groups(groups.select(F.col("root").alias("group"), "node"), sets, _confirmed(percent), BLOCK)
+    roots = components(links)
     classes = nodes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = classes.join(classes.groupBy("root").agg(F.min("first_id").alias("lowest")), "root").select("node", "lowest", "root")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))

@@ -1,12 +1,17 @@
-"""Intermediate tables in the session's shared folder, and connected components."""
+"""Intermediate tables in the session's shared folder, connected components, and comparisons within large groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_folder
 
+#: About so many members of a large group are compared with all others first.
+HUBS = 16
+
 
 def store(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
@@ -18,24 +23,6 @@ def store(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_blocks(members: DataFrame, group: str, member: str, size: str, block: int) -> DataFrame:
-    """Spread each group over block pairs so that every two members meet in one ``unit`` of at most two blocks.
-
-    ``size`` names the column with the group's number of members. A group of up to
-    ``block`` members stays one unit; a larger one is cut into blocks by the
-    member's hash, and a member is repeated once for each other block.
-    """
-    blocks = F.ceil(F.col(size) / F.lit(block)).cast("int")
-    own = F.pmod(F.xxhash64(F.col(member)), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    return (
-        members.withColumn("_own", own)
-        .select("*", other.alias("_other"))
-        .withColumn("unit", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
-        .drop("_own", "_other")
-    )
-
-
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the links (a, b): one row (node, root) per linked node, root being the smallest.
 
@@ -64,3 +51,53 @@ def components(links: DataFrame) -> DataFrame:
                 edges.select("b").distinct().select("b", F.col("b").alias("_b"))
             )
         before = state
+
+
+def links_in_groups(members: DataFrame, values: DataFrame, compare: Callable, block: int) -> DataFrame:
+    """Links (a, b) that connect all members of a group that ``compare`` finds alike, directly or through others.
+
+    ``members`` has (group, node), ``values`` has node and what ``compare`` needs. It
+    gets whole units (column ``unit``) in ``mapInArrow`` and returns the links of a
+    spanning forest of each.
+
+    A group of up to ``block`` members is one unit. A larger one is cut into blocks,
+    which some of its members, the hubs, all join. Mostly this connects the group, and
+    each member was sent once. Where it doesn't, all members outside the group's
+    largest connected part are compared with each other and with that part, again in
+    blocks. Only pairs that are connected already are left out, so no link is lost.
+    """
+
+    def compared(units: DataFrame) -> DataFrame:
+        units = units.select("unit", "node").join(values, "node").repartition("unit").sortWithinPartitions("unit")
+        return units.mapInArrow(compare, "a long, b long").distinct()
+
+    def dealt(size: str) -> tuple[Column, Column]:
+        """Number of blocks for ``size`` members, and the block of this one."""
+        blocks = F.ceil(F.col(size) / F.lit(block)).cast("int")
+        return blocks, F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1))).cast("int")
+
+    def numbers(n: Column) -> Column:
+        return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    sizes = members.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
+    sized = members.join(sizes, "group")
+    blocks, own = dealt("members")
+    hub = (blocks > 1) & (F.pmod(F.xxhash64("node", F.lit("hub")), F.ceil(F.col("members") / HUBS)) == 0)
+    first = sized.select("group", "node", F.explode(F.when(hub, numbers(blocks)).otherwise(F.array(own))).alias("block"))
+    links = store(compared(first.select("node", F.xxhash64("group", "block").alias("unit"))), "group-links")
+    large = store(sized.where(F.col("members") > block), "large-groups")
+    if large.isEmpty():
+        return links
+
+    parts = large.join(components(links), "node", "left").select("group", "node", "members", F.coalesce("root", "node").alias("root"))
+    of_part = parts.groupBy("group", "root").agg(F.count("*").alias("n"))
+    largest = of_part.groupBy("group").agg(F.max(F.struct("n", "root")).alias("largest"))
+    apart = parts.join(largest, "group").where("largest.n < members")
+    apart = apart.select("group", "node", F.col("largest.n").alias("inside"), (F.col("members") - F.col("largest.n")).alias("outside"), (F.col("root") == F.col("largest.root")).alias("is_inside"))
+    (in_blocks, in_own), (out_blocks, out_own) = dealt("inside"), dealt("outside")
+    unit = lambda kind, a, b: F.xxhash64("group", F.lit(kind), a, b)
+    with_outside = F.transform(numbers(out_blocks), lambda k: unit("across", in_own, k))
+    with_inside = F.transform(numbers(in_blocks), lambda k: unit("across", k, out_own))
+    among_outside = F.transform(numbers(out_blocks), lambda k: unit("outside", F.least(out_own, k), F.greatest(out_own, k)))
+    units = F.when(F.col("is_inside"), with_outside).otherwise(F.concat(with_inside, among_outside))
+    return links.union(compared(apart.select("node", F.explode(units).alias("unit"))))

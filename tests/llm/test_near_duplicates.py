@@ -5,9 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from metermill.llm import near_duplicates
+from metermill.llm.shared import components, links_in_groups
+from metermill.llm.words import whole_groups
 
 
 def brute_force(rows, size, percent):
@@ -53,6 +57,29 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert found(near_duplicates.near_duplicate_groups(df, 4)) == brute_force(rows, 4, 80)
 
 
+def test_large_group_is_sent_once(spark):
+    """Members that all resemble each other are joined through the hubs; those of two halves need a second look."""
+    sent = spark.sparkContext.accumulator(0)
+
+    def same_kind(batches):
+        for table, cuts in whole_groups(batches, "unit"):
+            sent.add(table.num_rows)
+            for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+                own = table.slice(begin, end - begin).to_pandas().groupby("kind")["node"]
+                links = [(node, nodes.iloc[0]) for _, nodes in own for node in nodes.iloc[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    def linked(kinds):
+        sent.value = 0
+        nodes = spark.range(5000).select(F.col("id").alias("node"), (F.col("id") % kinds).alias("kind"))
+        links = links_in_groups(nodes.select(F.lit(1).cast("long").alias("group"), "node"), nodes, same_kind, 100)
+        return {(r.root, r.n) for r in components(links).groupBy("root").agg(F.count("*").alias("n")).collect()}
+
+    assert linked(1) == {(0, 5000)}
+    assert 5000 <= sent.value < 5000 + 50 * 40
+    assert linked(2) == {(0, 2500), (1, 2500)}
+
+
 def test_odd_rows(spark):
     """Repeated rows agree, rows without id are kept, clashing column names do no harm, no rows give no rows."""
     text = "the same seven words in each text"
