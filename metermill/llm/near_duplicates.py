@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.joins import join_checked
-from .shared import components, links_in_groups, store
+from .shared import connected_in_groups, store
 from .words import mix, shingle_hashes, slices, text_bytes, whole_groups, word_hashes
 
 BANDS, ROWS, BITS = 32, 4, 4
@@ -148,7 +148,8 @@ def _confirmed(percent: int):
         for table, cuts in whole_groups(batches, "unit"):
             nodes, shingles, out = table.column("node").to_numpy(), table.column("shingles"), []
             for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                ids, first = np.unique(nodes[begin:end], return_index=True)
+                first = np.sort(np.unique(nodes[begin:end], return_index=True)[1])
+                ids = nodes[begin + first]
                 sets = [np.frombuffer(shingles[begin + k].as_py(), np.uint64) for k in first.tolist()]
                 sizes = np.array([len(x) for x in sets])
                 # Posting lists of the unit: walking a set's shingles counts what it shares with every earlier one.
@@ -202,13 +203,12 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         "nodes",
     )
     banded = nodes.select("node", F.explode("bands").alias("group"))
-    near = links_in_groups(banded, nodes.select("node", "signature"), _estimated(percent / 100 - MARGIN), BLOCK)
-    groups = store(components(near), "candidates")
+    near = connected_in_groups(banded, nodes.select("node", "signature"), _estimated(percent / 100 - MARGIN), BLOCK)
+    groups = store(near, "candidates")
     ids = nodes.join(groups.select("node"), "node").select(F.col("first_id").alias("doc_id"))
     texts, _ = join_checked(docs, ids, ["doc_id"], "left_semi", MAX_BROADCAST_IDS)
     sets = store(texts.select("text").mapInArrow(_full_sets(shingle_words), "node long, shingles binary"), "sets")
-    links = links_in_groups(groups.select(F.col("root").alias("group"), "node"), sets, _confirmed(percent), BLOCK)
-    roots = components(links)
+    roots = connected_in_groups(groups.select(F.col("root").alias("group"), "node"), sets, _confirmed(percent), BLOCK)
     classes = nodes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = classes.join(classes.groupBy("root").agg(F.min("first_id").alias("lowest")), "root").select("node", "lowest", "root")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))

@@ -53,12 +53,12 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def links_in_groups(members: DataFrame, values: DataFrame, compare: Callable, block: int) -> DataFrame:
-    """Links (a, b) that connect all members of a group that ``compare`` finds alike, directly or through others.
+def connected_in_groups(members: DataFrame, values: DataFrame, compare: Callable, block: int) -> DataFrame:
+    """Connected components (node, root) of the members of groups that ``compare`` finds alike, root being the smallest.
 
     ``members`` has (group, node), ``values`` has node and what ``compare`` needs. It
     gets whole units (column ``unit``) in ``mapInArrow`` and returns the links of a
-    spanning forest of each.
+    spanning forest of each, preferably links to members that come early in the unit.
 
     A group of up to ``block`` members is one unit. A larger one is cut into blocks,
     which some of its members, the hubs, all join. Mostly this connects the group, and
@@ -66,10 +66,12 @@ def links_in_groups(members: DataFrame, values: DataFrame, compare: Callable, bl
     largest connected part are compared with each other and with that part, again in
     blocks. Only pairs that are connected already are left out, so no link is lost.
     """
+    # A number from 0 to 1 for each node. The lowest of a group are its hubs, and come first in every unit.
+    place = F.shiftrightunsigned(F.xxhash64("node", F.lit("hub")), 11) / 2.0**53
 
     def compared(units: DataFrame) -> DataFrame:
-        units = units.select("unit", "node").join(values, "node").repartition("unit").sortWithinPartitions("unit")
-        return units.mapInArrow(compare, "a long, b long").distinct()
+        units = units.select("unit", "node").join(values, "node").repartition("unit").sortWithinPartitions("unit", place)
+        return store(units.mapInArrow(compare, "a long, b long").distinct(), "group-links")
 
     def dealt(size: str) -> tuple[Column, Column]:
         """Number of blocks for ``size`` members, and the block of this one."""
@@ -80,24 +82,27 @@ def links_in_groups(members: DataFrame, values: DataFrame, compare: Callable, bl
         return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
     sizes = members.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
-    sized = members.join(sizes, "group")
+    sized = store(members.join(sizes, "group").select("group", "node", "members"), "members")
     blocks, own = dealt("members")
-    hub = (blocks > 1) & (F.pmod(F.xxhash64("node", F.lit("hub")), F.ceil(F.col("members") / HUBS)) == 0)
-    first = sized.select("group", "node", F.explode(F.when(hub, numbers(blocks)).otherwise(F.array(own))).alias("block"))
-    links = store(compared(first.select("node", F.xxhash64("group", "block").alias("unit"))), "group-links")
-    large = store(sized.where(F.col("members") > block), "large-groups")
+    is_hub = (blocks > 1) & (place * F.col("members") < HUBS)
+    first = sized.select("group", "node", F.explode(F.when(is_hub, numbers(blocks)).otherwise(F.array(own))).alias("block"))
+    connected = components(compared(first.select("node", F.xxhash64("group", "block").alias("unit"))))
+    large = sized.where(F.col("members") > block)
     if large.isEmpty():
-        return links
+        return connected
+
+    parts = large.join(connected, "node", "left").select("group", "node", "members", F.coalesce("root", "node").alias("root"))
+    of_part = parts.groupBy("group", "root").agg(F.count("*").alias("n"), F.first("members").alias("members"))
+    largest = of_part.groupBy("group", "members").agg(F.max(F.struct("n", "root")).alias("largest")).where("largest.n < members")
+    largest = store(largest.select("group", F.col("largest.n").alias("inside"), (F.col("members") - F.col("largest.n")).alias("outside"), F.col("largest.root").alias("inside_root")), "unconnected")
+    if largest.isEmpty():
+        return connected
 
-    parts = large.join(components(links), "node", "left").select("group", "node", "members", F.coalesce("root", "node").alias("root"))
-    of_part = parts.groupBy("group", "root").agg(F.count("*").alias("n"))
-    largest = of_part.groupBy("group").agg(F.max(F.struct("n", "root")).alias("largest"))
-    apart = parts.join(largest, "group").where("largest.n < members")
-    apart = apart.select("group", "node", F.col("largest.n").alias("inside"), (F.col("members") - F.col("largest.n")).alias("outside"), (F.col("root") == F.col("largest.root")).alias("is_inside"))
     (in_blocks, in_own), (out_blocks, out_own) = dealt("inside"), dealt("outside")
     unit = lambda kind, a, b: F.xxhash64("group", F.lit(kind), a, b)
     with_outside = F.transform(numbers(out_blocks), lambda k: unit("across", in_own, k))
     with_inside = F.transform(numbers(in_blocks), lambda k: unit("across", k, out_own))
     among_outside = F.transform(numbers(out_blocks), lambda k: unit("outside", F.least(out_own, k), F.greatest(out_own, k)))
-    units = F.when(F.col("is_inside"), with_outside).otherwise(F.concat(with_inside, among_outside))
-    return links.union(compared(apart.select("node", F.explode(units).alias("unit"))))
+    units = F.when(F.col("root") == F.col("inside_root"), with_outside).otherwise(F.concat(with_inside, among_outside))
+    more = compared(parts.join(largest, "group").select("node", F.explode(units).alias("unit")))
+    return components(connected.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metermill.llm import near_duplicates
-from metermill.llm.shared import components, links_in_groups
+from metermill.llm.shared import connected_in_groups
 from metermill.llm.words import whole_groups
 
 
@@ -72,8 +72,8 @@ def test_large_group_is_sent_once(spark):
     def linked(kinds):
         sent.value = 0
         nodes = spark.range(5000).select(F.col("id").alias("node"), (F.col("id") % kinds).alias("kind"))
-        links = links_in_groups(nodes.select(F.lit(1).cast("long").alias("group"), "node"), nodes, same_kind, 100)
-        return {(r.root, r.n) for r in components(links).groupBy("root").agg(F.count("*").alias("n")).collect()}
+        connected = connected_in_groups(nodes.select(F.lit(1).cast("long").alias("group"), "node"), nodes, same_kind, 100)
+        return {(r.root, r.n) for r in connected.groupBy("root").agg(F.count("*").alias("n")).collect()}
 
     assert linked(1) == {(0, 5000)}
     assert 5000 <= sent.value < 5000 + 50 * 40
