@@ -45,6 +45,12 @@ def test_clean_plan_has_one_shuffle_reduced_map_side(spark, tables_small):
     assert exchange < partial, "the partial group limit must run below (before) the shuffle"
 
 
+def test_deduplication_sorts_by_the_pickup_time_before_the_period(spark, tables_small):
+    plan = plan_of(jobs.clean_trip_rows(spark, tables_small))
+    sorted_by = re.findall(r"Sort \[(\w+)#", plan)
+    assert sorted_by and set(sorted_by) == {"tpep_pickup_datetime"}
+
+
 def test_zone_and_payment_lookups_are_broadcast(spark, tables_small):
     plan = plan_of(jobs.enrich_trips(spark, tables_small))
     assert len(re.findall(r"BroadcastHashJoin .*LeftOuter", plan)) == 3
