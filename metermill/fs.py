@@ -16,9 +16,11 @@ class FileSystem:
         self._spark = spark
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        # Looked up once: each part of a Java name costs a search through the whole class path.
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
 
     def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
+        return self._new_path(path)
 
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self._conf)

@@ -121,3 +121,11 @@ def test_a_lock_is_respected_until_it_expires(spark, tmp_path, monkeypatch):
     fs.write_text(f"{root}/_publishing/lock", json.dumps({"owner": "other", "until": 1e12}))
     write_periods(month_rows(spark, "2024-01", 1), root, ["2024-01"])
     assert len(waits) >= 3 and seen(spark, root) == [("2024-01", 1)]
+
+
+def test_paths_are_made_without_searching_for_their_class_again(spark, tmp_path):
+    fs = FileSystem(spark)
+    fs._jvm = None
+    fs.mkdirs(f"{tmp_path}/a")
+    fs.rename(f"{tmp_path}/a", f"{tmp_path}/b/c")
+    assert fs.list_names(f"{tmp_path}/b") == ["c"]
