@@ -91,11 +91,18 @@ class FileSystem:
         return True
 
     def read_text(self, path: str) -> str | None:
+        """The content of a small file; None if it does not exist."""
         fs = self._fs(path)
         p = self._path(path)
         if not fs.exists(p):
             return None
-        stream = fs.open(p)
+        try:
+            stream = fs.open(p)
+        except Exception:
+            # Another run may just have removed the file, or put a new one in its place.
+            if not fs.exists(p):
+                return None
+            stream = fs.open(p)
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
             lines = []

@@ -6,6 +6,7 @@ import json
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -83,6 +84,19 @@ def test_months_published_side_by_side_all_arrive(spark, tmp_path):
     assert not [n for n in fs.list_names(f"{root}/_publishing") if n.endswith(".json") or n == "lock"]
 
 
+def test_a_file_removed_just_before_it_is_opened_reads_as_absent(spark, tmp_path, monkeypatch):
+    fs, path = FileSystem(spark), f"{tmp_path}/lock"
+    fs.write_text(path, "held")
+    storage = fs._fs(path)
+
+    def open_too_late(file):
+        storage.delete(file, False)
+        return storage.open(file)
+
+    monkeypatch.setattr(fs, "_fs", lambda _: SimpleNamespace(exists=storage.exists, open=open_too_late))
+    assert fs.read_text(path) is None
+
+
 def test_readers_move_nothing(spark, tmp_path):
     fs, periods = FileSystem(spark), ["2024-01", "2024-02"]
     publish_periods(fs, [staged(spark, str(tmp_path), 1, "first")], periods)
